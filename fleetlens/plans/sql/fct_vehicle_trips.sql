@@ -1,0 +1,74 @@
+-- Rides rebuilt from vehicle polls with one window per vehicle, in DuckDB SQL
+-- over the landed table vehicle_reports. Used to test the chunked Spark plan.
+with snapshots as (
+    select bike_id as vehicle_id,
+           timezone('Europe/Warsaw', to_timestamp(last_reported)) as measured_at,
+           lat, lon, is_disabled, is_reserved
+    from vehicle_reports
+),
+observations as (
+    select distinct vehicle_id, measured_at, lat, lon, is_disabled, is_reserved
+    from snapshots
+),
+steps as (
+    select *,
+           lag(lat) over w as prev_lat,
+           lag(lon) over w as prev_lon,
+           row_number() over w as pos
+    from observations
+    window w as (partition by vehicle_id
+                 order by measured_at asc nulls last, lat asc nulls last, lon asc nulls last,
+                          is_disabled asc nulls last, is_reserved asc nulls last)
+),
+flagged as (
+    select *,
+           case
+               when prev_lat is null then 1
+               when 2 * 6371000.0 * asin(case when sqrt(
+                        pow(sin(radians(lat - prev_lat) / 2), 2)
+                        + cos(radians(prev_lat)) * cos(radians(lat))
+                          * pow(sin(radians(lon - prev_lon) / 2), 2)) > 1 then 1 else sqrt(
+                        pow(sin(radians(lat - prev_lat) / 2), 2)
+                        + cos(radians(prev_lat)) * cos(radians(lat))
+                          * pow(sin(radians(lon - prev_lon) / 2), 2)) end) <= 15 then 1
+               else 0
+           end as opens
+    from steps
+),
+islands as (
+    select *,
+           sum(opens) over (partition by vehicle_id order by pos
+                            rows between unbounded preceding and current row) as island
+    from flagged
+),
+rides as (
+    select vehicle_id, island,
+           min(measured_at) as departed_at,
+           max(measured_at) as arrived_at,
+           arg_min(lat, pos) filter (where lat is not null) as start_lat,
+           arg_min(lon, pos) filter (where lon is not null) as start_lon,
+           arg_max(lat, pos) filter (where lat is not null) as end_lat,
+           arg_max(lon, pos) filter (where lon is not null) as end_lon
+    from islands
+    where not is_disabled and not is_reserved
+    group by vehicle_id, island
+    having count(*) >= 2
+),
+measured as (
+    select *,
+           date_diff('minute', departed_at, arrived_at) as duration_min,
+           2 * 6371000.0 * asin(case when sqrt(
+                pow(sin(radians(end_lat - start_lat) / 2), 2)
+                + cos(radians(start_lat)) * cos(radians(end_lat))
+                  * pow(sin(radians(end_lon - start_lon) / 2), 2)) > 1 then 1 else sqrt(
+                pow(sin(radians(end_lat - start_lat) / 2), 2)
+                + cos(radians(start_lat)) * cos(radians(end_lat))
+                  * pow(sin(radians(end_lon - start_lon) / 2), 2)) end) as distance_m
+    from rides
+)
+select vehicle_id, start_lat, start_lon, end_lat, end_lon, departed_at, arrived_at,
+       duration_min::bigint as duration_min, distance_m
+from measured
+where distance_m > 50
+  and duration_min > 0
+  and distance_m / (duration_min / 60.0) >= 1000.0
