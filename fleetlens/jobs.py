@@ -1,10 +1,11 @@
-"""Runnable jobs: each takes a SparkSession and a landing root, returns a DataFrame.
+"""Runnable jobs: each takes a SparkSession and a landing root and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls. Jobs for the eleven
 layered tables write their table (replacing earlier output) under the build
-folder and return the table read back; report jobs return lazy DataFrames.
+folder and return the table read back; report jobs return lazy DataFrames
+composed over the landed tables.
 
-The build folder defaults to a stable folder under the session's
+The build folder is a stable folder under the session's
 ``spark.checkpoint.dir`` (see :mod:`fleetlens.sources.warehouse`).
 """
 
@@ -14,27 +15,31 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans import analytics, monitoring, reports
+from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
+from fleetlens.plans.build import built_table_catalog as _catalog
+from fleetlens.plans.ingest import (
+    archive_rows,
+    dim_stations_from_documents,
+    feed_documents,
+    ingest_station_documents,
+    ingest_vehicle_documents,
+)
 from fleetlens.plans.pipeline import FleetPipeline
-from fleetlens.plans.quality import null_violations
-from fleetlens.sources.warehouse import Warehouse, default_root
+from fleetlens.plans.quality import check_rules, null_violations
+from fleetlens.sources.documents import quarantine
+from fleetlens.sources.landed import Landing
+from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root
 
 log = logging.getLogger(__name__)
 
-TABLE_LAYOUT: dict[str, tuple[str, list[str] | None, list[str]]] = {
-    # name: (layer, partition columns, not-null columns checked after the write)
-    "bronze_vehicle_status": ("bronze", ["dt"], ["vehicle_id"]),
-    "bronze_station_status": ("bronze", ["dt"], ["station_id", "reported_at_local"]),
-    "bronze_pricing_plans": ("bronze", None, []),
-    "dim_stations": ("silver", None, ["station_id"]),
-    "fct_vehicle_snapshots": ("silver", ["dt"], []),
-    "fct_station_snapshots": ("silver", ["dt"], []),
-    "fct_vehicle_trips": ("silver", None, ["vehicle_id", "departed_at"]),
-    "mart_trips_enriched": ("gold", None, []),
-    "mart_station_utilization_hourly": ("gold", None, []),
-    "mart_fleet_health_hourly": ("gold", None, []),
-    "mart_station_od_flows_hourly": ("gold", None, []),
+NOT_NULL_AFTER_WRITE: dict[str, list[str]] = {
+    "bronze_vehicle_status": ["vehicle_id"],
+    "bronze_station_status": ["station_id", "reported_at_local"],
+    "dim_stations": ["station_id"],
+    "fct_vehicle_trips": ["vehicle_id", "departed_at"],
 }
-"""Where each layered table lives, how it is partitioned and which columns must be set."""
+"""Columns each layered table must fill, checked after its write."""
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
@@ -44,10 +49,11 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
 
 def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Write a layered table, log its not-null check, and return it read back."""
-    layer, partition_by, not_null = TABLE_LAYOUT[name]
+    layer, partition_by = LAYERED_TABLES[name]
     written = warehouse_for(spark, root).write(df, layer, name, partition_by)
-    if not_null:
-        for column, failures in null_violations(written, not_null).items():
+    columns = NOT_NULL_AFTER_WRITE.get(name, [])
+    if columns:
+        for column, failures in null_violations(written, columns).items():
             if failures:
                 log.warning("%s.%s has %d null values", name, column, failures)
     return written
@@ -57,10 +63,13 @@ def _model(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return publish(spark, root, name, getattr(FleetPipeline(spark, root), name))
     job.__name__ = name
-    job.__doc__ = f"Build and write ``{name}`` from the landed tables under ``root``."
+    job.__qualname__ = name
+    job.__doc__ = f"Build ``{name}`` from the landed tables under ``root``, write it, read it back."
     return job
 
 
+# -- layered tables ---------------------------------------------------------
+
 bronze_vehicle_status = _model("bronze_vehicle_status")
 bronze_station_status = _model("bronze_station_status")
 bronze_pricing_plans = _model("bronze_pricing_plans")
@@ -72,3 +81,306 @@ mart_trips_enriched = _model("mart_trips_enriched")
 mart_station_utilization_hourly = _model("mart_station_utilization_hourly")
 mart_fleet_health_hourly = _model("mart_fleet_health_hourly")
 mart_station_od_flows_hourly = _model("mart_station_od_flows_hourly")
+
+
+def vehicle_type_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Current vehicle type catalogue, newest entry per type."""
+    return FleetPipeline(spark, root).vehicle_type_catalog
+
+
+def vehicle_trips_utc_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Rides rebuilt on the UTC clock, so the autumn repeated hour keeps report order."""
+    return FleetPipeline(spark, root, tz="UTC").fct_vehicle_trips
+
+
+# -- build, rules, catalogue ------------------------------------------------
+
+def build_all(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of all eleven tables, then the data rules; rows per table."""
+    return _build_all(spark, root, warehouse_for(spark, root))
+
+
+def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The seven data rules with failing row counts."""
+    p = FleetPipeline(spark, root)
+    tables = {name: getattr(p, name) for name in
+              ("bronze_station_status", "bronze_vehicle_status", "dim_stations",
+               "fct_vehicle_trips")}
+    return check_rules(spark, tables)
+
+
+def built_table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the eleven built tables; builds them first when any is missing."""
+    p = FleetPipeline(spark, root)
+    schemas = {name: [(f.name, f.dataType.simpleString())
+                      for f in getattr(p, name).schema.fields]
+               for name in LAYERED_TABLES}
+    warehouse = warehouse_for(spark, root)
+    try:
+        return _catalog(spark, warehouse, schemas)
+    except TableNotBuiltError as missing:
+        log.info("%s; building all tables", missing)
+        _build_all(spark, root, warehouse)
+        return _catalog(spark, warehouse, schemas)
+
+
+# -- dashboard reports ------------------------------------------------------
+
+def fleet_battery_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly fleet battery, vehicle types weighted by observations."""
+    return reports.fleet_battery_trend(FleetPipeline(spark, root).mart_fleet_health_hourly)
+
+
+def trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of priced rides."""
+    return reports.trip_summary(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def revenue_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and revenue per local hour of day."""
+    return reports.revenue_by_hour_of_day(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per calendar hour."""
+    return reports.revenue_by_hour(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def latest_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Each hub's most recent hourly utilization."""
+    return reports.latest_utilization(
+        FleetPipeline(spark, root).mart_station_utilization_hourly)
+
+
+def station_board(spark: SparkSession, root: str) -> DataFrame:
+    """Hub map board with empty flag and label."""
+    p = FleetPipeline(spark, root)
+    return reports.station_board(reports.latest_utilization(p.mart_station_utilization_hourly),
+                                 p.dim_stations)
+
+
+def station_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Hub id per distinct hub name."""
+    return reports.station_by_name(FleetPipeline(spark, root).dim_stations)
+
+
+def driest_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 hubs that run dry most often."""
+    return reports.driest_stations(FleetPipeline(spark, root).mart_station_utilization_hourly)
+
+
+def station_names(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct hub names."""
+    return reports.station_names(FleetPipeline(spark, root).dim_stations)
+
+
+def station_history(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """One hub's hourly history (default: the first hub name)."""
+    p = FleetPipeline(spark, root)
+    return reports.station_history(p.mart_station_utilization_hourly, p.dim_stations, name)
+
+
+# -- feed monitoring --------------------------------------------------------
+
+def duplicate_poll_files(spark: SparkSession, root: str) -> DataFrame:
+    """Poll documents delivered more than once, per source table."""
+    landing = Landing(spark, root)
+    return monitoring.duplicate_poll_files({
+        "station_status_polls": (landing.station_status_polls(), "poll_file"),
+        "station_info_polls": (landing.station_info_polls(), "poll_file"),
+        "plan_polls": (landing.plan_polls(), "poll_file"),
+        "vehicle_type_polls": (landing.vehicle_type_polls(), "poll_file"),
+        "feed_files": (landing.feed_files(), "path"),
+    })
+
+
+def missing_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in minute-by-minute polling per system and dynamic feed."""
+    landing = Landing(spark, root)
+    return monitoring.missing_polls(landing.vehicle_reports(), landing.station_status_polls())
+
+
+def shared_vehicle_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle ids used by several devices within one poll."""
+    return monitoring.shared_vehicle_ids(Landing(spark, root).vehicle_reports())
+
+
+def gps_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Reports with missing, (0, 0) or far-away positions."""
+    p = FleetPipeline(spark, root)
+    return monitoring.gps_outliers(p.landing.vehicle_reports(), p.dim_stations)
+
+
+def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Late entries older than a report already seen."""
+    return monitoring.out_of_order_reports(Landing(spark, root).vehicle_reports())
+
+
+def report_staleness_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Report age per system and UTC hour."""
+    return monitoring.report_staleness_hourly(Landing(spark, root).vehicle_reports())
+
+
+def trip_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Ride keys occurring more than once in the priced rides."""
+    return monitoring.trip_key_duplicates(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def implausible_fast_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Priced rides faster than 30 km/h."""
+    return monitoring.implausible_fast_trips(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest fetch, documents and entries per system and feed."""
+    landing = Landing(spark, root)
+    return monitoring.feed_freshness(landing.vehicle_reports(), landing.station_status_polls(),
+                                     landing.station_info_polls())
+
+
+def fleet_size_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles seen, rentable and disabled per system and UTC hour."""
+    return monitoring.fleet_size_hourly(Landing(spark, root).vehicle_reports())
+
+
+# -- operational analytics --------------------------------------------------
+
+def fare_quote_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fare of 1..60-minute rides under every current tariff."""
+    return analytics.fare_quote_table(FleetPipeline(spark, root).bronze_pricing_plans)
+
+
+def station_empty_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes when a hub had no vehicle."""
+    return analytics.station_empty_spells(FleetPipeline(spark, root).bronze_station_status)
+
+
+def hub_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals and net inflow per hub and hour."""
+    return analytics.hub_net_flow_hourly(FleetPipeline(spark, root).snapped_trips)
+
+
+def vehicle_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Rides, minutes, distance and revenue per vehicle and local day."""
+    return analytics.vehicle_daily_usage(FleetPipeline(spark, root).mart_trips_enriched)
+
+
+def vehicle_last_position(spark: SparkSession, root: str) -> DataFrame:
+    """Last known position and state of every vehicle id."""
+    return analytics.vehicle_last_position(Landing(spark, root).vehicle_reports())
+
+
+def idle_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles without a ride in the last 24 hours of the data."""
+    p = FleetPipeline(spark, root)
+    return analytics.idle_vehicles(p.fct_vehicle_snapshots, p.fct_vehicle_trips)
+
+
+def low_battery_vehicles_by_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Battery-swap work list with the nearest hub."""
+    p = FleetPipeline(spark, root)
+    return analytics.low_battery_vehicles_by_hub(
+        analytics.vehicle_last_position(p.landing.vehicle_reports()), p.dim_stations)
+
+
+def station_capacity_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly fill ratio of each hub."""
+    p = FleetPipeline(spark, root)
+    return analytics.station_capacity_utilization(p.mart_station_utilization_hourly,
+                                                  p.dim_stations)
+
+
+def od_top_flows_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten strongest hub-to-hub flows of each local day."""
+    return analytics.od_top_flows_daily(FleetPipeline(spark, root).mart_station_od_flows_hourly)
+
+
+def station_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rides out and in, polls, availability and empty share per hub and day."""
+    p = FleetPipeline(spark, root)
+    return analytics.station_turnover_daily(p.snapped_trips, p.fct_station_snapshots)
+
+
+def revenue_by_plan_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and revenue per matched tariff and local day."""
+    return analytics.revenue_by_plan_daily(FleetPipeline(spark, root).priced_ride_plans)
+
+
+def vehicle_density_grid_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Rentable vehicles per map cell and hour."""
+    return analytics.vehicle_density_grid_hourly(FleetPipeline(spark, root).fct_vehicle_snapshots)
+
+
+def unsnapped_trip_ends_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Rides starting or ending away from every hub, per hour."""
+    return analytics.unsnapped_trip_ends_hourly(FleetPipeline(spark, root).snapped_trips)
+
+
+def vehicle_dwell_between_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Idle time between consecutive rides of each vehicle."""
+    return analytics.vehicle_dwell_between_rides(FleetPipeline(spark, root).fct_vehicle_trips)
+
+
+def station_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of hub names, positions and capacities."""
+    return analytics.station_history_scd2(Landing(spark, root).station_info_polls())
+
+
+def plan_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of every tariff version."""
+    return analytics.plan_price_history(Landing(spark, root).plan_polls())
+
+
+def approx_distinct_vehicles_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct vehicles per hour and type."""
+    return analytics.approx_distinct_vehicles_hourly(
+        FleetPipeline(spark, root).fct_vehicle_snapshots)
+
+
+def approx_trip_quantiles_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate ride duration and distance quantiles per hour of day."""
+    return analytics.approx_trip_quantiles_by_hour_of_day(
+        FleetPipeline(spark, root).mart_trips_enriched)
+
+
+# -- landed JSON documents --------------------------------------------------
+
+def _write_quarantine(spark: SparkSession, root: str, files: DataFrame, name: str) -> DataFrame:
+    return warehouse_for(spark, root).write(quarantine(files), "bronze", name)
+
+
+def ingest_bike_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze vehicle rows parsed from landed free_bike_status files."""
+    files = feed_documents(Landing(spark, root).feed_files(), "free_bike_status")
+    _write_quarantine(spark, root, files, "quarantine_free_bike_status")
+    return warehouse_for(spark, root).write(ingest_vehicle_documents(files), "bronze",
+                                            "ingested_vehicle_status", ["dt"])
+
+
+def ingest_station_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze hub rows parsed from landed station_status files."""
+    files = feed_documents(Landing(spark, root).feed_files(), "station_status")
+    _write_quarantine(spark, root, files, "quarantine_station_status")
+    return warehouse_for(spark, root).write(ingest_station_documents(files), "bronze",
+                                            "ingested_station_status", ["dt"])
+
+
+def feed_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents that are not complete JSON, of every feed."""
+    return _write_quarantine(spark, root, Landing(spark, root).feed_files(),
+                             "feed_file_quarantine")
+
+
+def archive_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Raw payloads archived by feed and UTC fetch date, one copy per file."""
+    rows = archive_rows(Landing(spark, root).feed_files())
+    written = warehouse_for(spark, root).write(rows, "archive", "polls", ["feed", "fetch_date"])
+    return written.select("feed", "fetch_date", "path", "body")
+
+
+def dim_stations_from_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The hub dimension straight from landed station_information files."""
+    files = feed_documents(Landing(spark, root).feed_files(), "station_information")
+    return warehouse_for(spark, root).write(dim_stations_from_documents(files), "silver",
+                                            "dim_stations_from_feed_files")
+
