@@ -1,0 +1,40 @@
+"""Every job with a DuckDB formulation returns the same rows as that formulation.
+
+The DuckDB queries state each dataset directly (one window per vehicle, cross
+joins for distances); the Spark jobs use chunked windows, cell joins and
+partial aggregates. Equal multisets of rows on the small scale and on the
+table copy with nulls, repeats and copies show the plans compute the same thing.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from fleetlens import jobs
+from fleetlens.plans.duckdb_sql import QUERIES
+from tests.helpers import assert_same_rows, duckdb_rows
+
+CORE = ("bronze_vehicle_status", "bronze_station_status", "bronze_pricing_plans", "dim_stations",
+        "fct_vehicle_snapshots", "fct_station_snapshots", "fct_vehicle_trips",
+        "mart_trips_enriched", "mart_station_utilization_hourly", "mart_fleet_health_hourly",
+        "mart_station_od_flows_hourly")
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_small_scale(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.001")
+    got = getattr(jobs, name)(spark, root).collect()
+    assert_same_rows(got, duckdb_rows(root, QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", CORE + ("gps_outliers", "out_of_order_reports",
+                                         "shared_vehicle_ids", "station_history_scd2",
+                                         "ingest_bike_feed_files", "fleet_size_hourly"))
+def test_dirty_copy(spark, data_dir, name):
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no dirty table copy next to the scales")
+    got = getattr(jobs, name)(spark, root).collect()
+    assert_same_rows(got, duckdb_rows(root, QUERIES[name]))
