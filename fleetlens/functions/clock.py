@@ -38,12 +38,14 @@ def epoch_to_local(epoch: str | Column, tz: str = LOCAL_TZ) -> Column:
     """Epoch seconds to the wall-clock time in ``tz`` without zone.
 
     In the autumn repeated hour two instants map to one local value; in the
-    spring gap no instant maps into the skipped hour.
+    spring gap no instant maps into the skipped hour. ``from_utc_timestamp``
+    shifts the instant by the zone's offset at that instant (independent of
+    the session zone); the shifted microseconds are then read as an NTZ value.
     """
-    utc = epoch_to_utc_wallclock(epoch)
     if tz.upper() in ("UTC", "ETC/UTC", "Z"):
-        return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+        return epoch_to_utc_wallclock(epoch)
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch)), tz)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _ntz_epoch())
 
 
 def instant_to_local(ts: str | Column, tz: str = LOCAL_TZ) -> Column:

@@ -60,6 +60,20 @@ def _opens(prev_lat: Column, prev_lon: Column, lat: Column, lon: Column,
             .otherwise(F.lit(0)))
 
 
+def vehicle_key(vehicle_id: Column) -> Column:
+    """An injective, never-null string key: 'V' + id, or 'N' for a null id.
+
+    A null id is one vehicle, and a plain string key keeps hashing, sorting
+    and joins cheap (no null-safe join rewrite, no struct comparison).
+    """
+    return F.when(vehicle_id.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), vehicle_id))
+
+
+def vehicle_from_key(key: Column) -> Column:
+    """Inverse of :func:`vehicle_key`."""
+    return F.when(key == F.lit("N"), F.lit(None).cast("string")).otherwise(F.substring(key, 2, 1 << 30))
+
+
 def number_islands(obs: DataFrame, jitter_m: float = 15.0,
                    chunk_seconds: int = 3600) -> DataFrame:
     """Add ``island`` (bigint, per vehicle) to distinct observations.
@@ -67,11 +81,15 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
     ``obs`` needs vehicle_id, measured_at, lat, lon, is_disabled, is_reserved
     and must hold each distinct observation once. A null vehicle_id is one
     vehicle. The result keeps every input row and adds ``_vk`` (the vehicle
-    as a null-safe struct key) and ``island``.
+    key), ``_chunk`` and ``_pos`` (the row's place in the vehicle's order is
+    ``(_chunk, _pos)``) and ``island``.
     """
+    # The vehicle travels only as its key, so the per-row branch and the
+    # per-chunk summary below read identical columns and share one shuffle.
     rows = (obs
-            .withColumn("_vk", F.struct(F.col("vehicle_id").alias("id")))
-            .withColumn("_chunk", track_chunk("measured_at", chunk_seconds)))
+            .withColumn("_vk", vehicle_key(F.col("vehicle_id")))
+            .withColumn("_chunk", track_chunk("measured_at", chunk_seconds))
+            .drop("vehicle_id"))
     in_chunk = Window.partitionBy("_vk", "_chunk").orderBy(*_ordering())
     rows = (rows
             .withColumn("_pos", F.row_number().over(in_chunk))
@@ -82,18 +100,16 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
                                _opens(F.col("_prev_lat"), F.col("_prev_lon"),
                                       F.col("lat"), F.col("lon"), jitter_m))))
 
-    key = order_key()
     point = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
     summary = rows.groupBy("_vk", "_chunk").agg(
-        F.min_by(point, key).alias("_first"),
-        F.max_by(point, key).alias("_last"),
+        F.max(F.when(F.col("_pos") == 1, point)).alias("_first"),
+        F.max_by(point, F.col("_pos")).alias("_last"),
         F.coalesce(F.sum("_inner_open"), F.lit(0)).cast("bigint").alias("_inner_opens"),
     )
     per_vehicle = Window.partitionBy("_vk").orderBy("_chunk")
     before = per_vehicle.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(per_vehicle)
     summary = (summary
-               .withColumn("_prev_last", prev_last)
+               .withColumn("_prev_last", F.lag("_last").over(per_vehicle))
                .withColumn("_first_open",
                            F.when(F.col("_prev_last").isNull(), F.lit(1))
                            .otherwise(_opens(F.col("_prev_last.lat"), F.col("_prev_last.lon"),
@@ -109,22 +125,22 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (joined
             .withColumn("island", F.col("_offset") + F.sum(opens).over(running))
-            .drop("_pos", "_prev_lat", "_prev_lon", "_inner_open", "_first_open", "_offset"))
+            .drop("_prev_lat", "_prev_lon", "_inner_open", "_first_open", "_offset"))
 
 
 def collapse_islands(islands: DataFrame, min_points: int = 2) -> DataFrame:
     """One row per island with at least ``min_points`` rows: first/last time and position.
 
     Each coordinate comes from the first (last) row of the island where that
-    coordinate is not null.
+    coordinate is not null, in the vehicle's order ``(_chunk, _pos)``.
     """
-    key = order_key()
+    place = F.struct("_chunk", "_pos")
 
     def first_non_null(c: str) -> Column:
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key))
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), place))
 
     def last_non_null(c: str) -> Column:
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key))
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), place))
 
     return (islands
             .groupBy("_vk", "island")
@@ -136,5 +152,5 @@ def collapse_islands(islands: DataFrame, min_points: int = 2) -> DataFrame:
                  last_non_null("lat").alias("end_lat"),
                  last_non_null("lon").alias("end_lon"))
             .where(F.col("_points") >= min_points)
-            .select(F.col("_vk.id").alias("vehicle_id"), "start_lat", "start_lon",
+            .select(vehicle_from_key(F.col("_vk")).alias("vehicle_id"), "start_lat", "start_lon",
                     "end_lat", "end_lon", "departed_at", "arrived_at"))
