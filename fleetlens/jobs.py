@@ -15,7 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import analytics, monitoring, reports
+from fleetlens.plans import analytics, forecast, monitoring, reports
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
 from fleetlens.plans.build import built_table_catalog as _catalog
 from fleetlens.plans.ingest import (
@@ -343,6 +343,18 @@ def approx_trip_quantiles_by_hour_of_day(spark: SparkSession, root: str) -> Data
         FleetPipeline(spark, root).mart_trips_enriched)
 
 
+def new_hub_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed hub sites where many rides start or end away from every hub."""
+    p = FleetPipeline(spark, root)
+    return analytics.new_hub_candidates(p.snapped_trips, p.dim_stations)
+
+
+def station_empty_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability per hub and hour that the hub is empty in the next hour."""
+    p = FleetPipeline(spark, root)
+    return forecast.station_empty_forecast(p.mart_station_utilization_hourly, p.dim_stations)
+
+
 # -- landed JSON documents --------------------------------------------------
 
 def _write_quarantine(spark: SparkSession, root: str, files: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import floor_hour, seconds_between
-from fleetlens.functions.geo import grid_cell
+from fleetlens.functions.geo import grid_cell, haversine_m
 from fleetlens.operators.history import validity_intervals
 from fleetlens.operators.latest import latest_per_key
 from fleetlens.operators.pricing import quote_fares
@@ -280,3 +280,52 @@ def approx_trip_quantiles_by_hour_of_day(enriched: DataFrame, accuracy: int = 10
                  q("duration_min", 0.9).alias("p90_duration_min"),
                  q("distance_m", 0.5).alias("p50_distance_m"),
                  q("distance_m", 0.9).alias("p90_distance_m")))
+
+
+CANDIDATE_CELLS_PER_DEGREE = (500, 300)
+"""Grid for clustering stray ride ends: 0.002 x 0.0033 degrees, about 220 m square at 50 N."""
+CANDIDATE_MIN_ENDS = 5
+"""Fewest stray ride ends in a cell for it to be proposed as a hub site."""
+CANDIDATE_SEARCH_M = 2_000.0
+"""Radius within which the nearest existing hub of a candidate is reported."""
+
+
+def new_hub_candidates(snapped: DataFrame, stations: DataFrame,
+                       min_ends: int = CANDIDATE_MIN_ENDS) -> DataFrame:
+    """Proposed hub sites: map cells dense with ride ends that no hub catches.
+
+    Ride starts and ends with a position but no hub within the snap radius are
+    binned on a fixed grid (a density clustering that needs no iteration);
+    cells with at least ``min_ends`` such ends are proposed, at the mean
+    position of their ends, with their departures, arrivals, distinct
+    vehicles, and the nearest existing hub within 2 km. Ordered by demand.
+    """
+    lat_cells, lon_cells = CANDIDATE_CELLS_PER_DEGREE
+    starts = snapped.where(F.col("start_station_id").isNull() & F.col("start_lat").isNotNull()
+                           & F.col("start_lon").isNotNull()).select(
+        "vehicle_id", F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"),
+        F.lit(1).alias("_dep"), F.lit(0).alias("_arr"))
+    ends = snapped.where(F.col("end_station_id").isNull() & F.col("end_lat").isNotNull()
+                         & F.col("end_lon").isNotNull()).select(
+        "vehicle_id", F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon"),
+        F.lit(0).alias("_dep"), F.lit(1).alias("_arr"))
+    cells = (starts.unionByName(ends)
+             .groupBy(grid_cell("lat", lat_cells).alias("cell_lat"),
+                      grid_cell("lon", lon_cells).alias("cell_lon"))
+             .agg(F.count(F.lit(1)).alias("ride_ends"),
+                  F.sum("_dep").cast("bigint").alias("departures"),
+                  F.sum("_arr").cast("bigint").alias("arrivals"),
+                  F.count_distinct("vehicle_id").alias("vehicles"),
+                  F.avg("lat").alias("candidate_lat"), F.avg("lon").alias("candidate_lon"))
+             .where(F.col("ride_ends") >= min_ends))
+    index = broadcast_if_small(hub_cells(stations, CANDIDATE_SEARCH_M))
+    located = snap_points(cells, index, "candidate_lat", "candidate_lon", "nearest_hub_id",
+                          CANDIDATE_SEARCH_M)
+    hubs = stations.select(F.col("station_id").alias("nearest_hub_id"),
+                           F.col("latitude").alias("_hlat"), F.col("longitude").alias("_hlon"))
+    return (located.join(hubs, "nearest_hub_id", "left")
+            .withColumn("nearest_hub_m",
+                        haversine_m("candidate_lat", "candidate_lon", "_hlat", "_hlon"))
+            .select("cell_lat", "cell_lon", "candidate_lat", "candidate_lon", "ride_ends",
+                    "departures", "arrivals", "vehicles", "nearest_hub_id", "nearest_hub_m")
+            .orderBy(F.col("ride_ends").desc(), "cell_lat", "cell_lon"))
