@@ -66,3 +66,18 @@ class Landing:
 
     def feed_files(self) -> DataFrame:
         return self.table("feed_files")
+
+
+def union_polls(*polls: DataFrame) -> DataFrame:
+    """Bag union of poll tables matched by column name; missing columns become null.
+
+    Feed versions add or drop fields over time, so polls of one feed taken at
+    different times need not share a schema. Nested structs are matched by
+    field name as well.
+    """
+    if not polls:
+        raise ValueError("union_polls needs at least one table")
+    result = polls[0]
+    for more in polls[1:]:
+        result = result.unionByName(more, allowMissingColumns=True)
+    return result
