@@ -1,28 +1,38 @@
 """Rides kept current as vehicle polls stream in, late reports included.
 
-Each micro-batch (streaming ``foreachBatch``, or an increment of a batch job):
+Each micro-batch (streaming ``foreachBatch``, or an increment of a batch job)
+revises only the *tail* of each vehicle it touches:
 
-1. stores its distinct observations under ``_bucket=<vehicle bucket>/_batch=<id>``
+1. it stores its distinct observations under ``_bucket=<vehicle bucket>/_batch=<id>``
    - this store is the per-vehicle state kept across batches;
-2. rebuilds the rides of the vehicles it touched from their stored
-   observations (all of them, so late reports can split, merge or remove
-   earlier rides), with the same chunked reconstruction as the batch table;
-3. writes those rides under ``_batch=<id>`` and records which vehicles the
-   batch revised.
-
-The current ride table is, per vehicle, the rides of the latest batch that
-revised it; rides of vehicles a batch did not touch are never rewritten.
-Writes are keyed by batch id, so a replayed batch gives the same tables.
+2. per touched vehicle it finds the *cut*: the latest stored island start
+   that precedes the vehicle's earliest new observation. Islands before the
+   cut cannot change (their rows and predecessors are unchanged), and the cut
+   row still opens an island, so only observations from the cut on are
+   re-numbered - for a vehicle without such a start, all of them;
+3. it rebuilds rides and island starts of those tails with the same chunked
+   reconstruction as the batch table and stores them, with the cut, as the
+   batch's *revision* of the vehicle.
+
+A revision's rides stay valid until a later revision of the same vehicle cuts
+before them: a ride departs before a cut exactly when its island lies before
+the cut (a ride lasts at least a minute and ends at its island's last row).
+So the current ride table is the union of each revision's rides departing
+before the earliest later cut of that vehicle; rides of vehicles a batch did
+not touch are never rewritten. Writes are keyed by batch id and a batch reads
+only earlier revisions, so a replayed batch gives the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.clock import LOCAL_TZ
-from fleetlens.operators.tracks import vehicle_key
+from fleetlens.operators.tracks import collapse_islands, number_islands, order_key, vehicle_key
 from fleetlens.plans.bronze import bronze_vehicle_status
 from fleetlens.plans.silver import (
     JITTER_M,
@@ -31,12 +41,17 @@ from fleetlens.plans.silver import (
     TRIP_COLUMNS,
     distinct_observations,
     fct_vehicle_snapshots,
-    fct_vehicle_trips,
+    in_service,
+    plausible_trips,
+    with_trip_metrics,
 )
 
 VEHICLE_BUCKETS = 64
 """Buckets of the observation store; a batch reads only its vehicles' buckets."""
 
+_BEFORE_ALL = dt.datetime(1, 1, 1)
+_AFTER_ALL = dt.datetime(9999, 12, 31)
+
 
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,9 +66,46 @@ class TripMerger:
                  buckets: int = VEHICLE_BUCKETS):
         self.root = root.rstrip("/")
         self.tz = tz
-        self.params = (jitter_m, min_trip_m, min_speed_kmh)
+        self.jitter_m = jitter_m
+        self.min_trip_m = min_trip_m
+        self.min_speed_kmh = min_speed_kmh
         self.buckets = buckets
 
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self._path(name))
+        except Exception:
+            return None
+
+    def _revisions(self, spark: SparkSession, before_batch: int | None = None
+                   ) -> DataFrame | None:
+        """Revisions with the bounds later revisions of the same vehicle put on them."""
+        revisions = self._read(spark, "revisions")
+        if revisions is None:
+            return None
+        if before_batch is not None:
+            revisions = revisions.where(F.col("_batch") < before_batch)
+        later = (Window.partitionBy("_vk").orderBy(F.col("_batch").desc())
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        return (revisions
+                .withColumn("_later_full", F.max(F.col("_cut").isNull().cast("int")).over(later))
+                .withColumn("_upper_key", F.min("_cut").over(later))
+                .withColumn("_upper_time", F.min("_cut_time").over(later)))
+
+    def _current_starts(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
+        revisions = self._revisions(spark, before_batch)
+        starts = self._read(spark, "starts")
+        if revisions is None or starts is None:
+            return None
+        valid = (F.coalesce(F.col("_later_full"), F.lit(0)) == 0) & (
+            F.col("_upper_key").isNull() | (F.col("_start") < F.col("_upper_key")))
+        return (starts.where(F.col("_batch") < before_batch)
+                .join(revisions, ["_vk", "_batch"], "inner").where(valid)
+                .select("_vk", "_start"))
+
     def __call__(self, reports: DataFrame, batch_id: int) -> None:
         spark = reports.sparkSession
         obs = distinct_observations(fct_vehicle_snapshots(bronze_vehicle_status(reports, self.tz)))
@@ -61,27 +113,55 @@ class TripMerger:
                  .withColumn("_bucket", F.pmod(F.xxhash64("_vk"), F.lit(self.buckets)))
                  .withColumn("_batch", F.lit(batch_id))
                  .persist())
-        _overwrite(keyed, f"{self.root}/observations", ["_bucket", "_batch"])
-
-        touched = keyed.select("_bucket", "_vk").distinct()
-        history = (spark.read.parquet(f"{self.root}/observations")
-                   .join(touched, ["_bucket", "_vk"], "left_semi")
-                   .drop("_bucket", "_batch", "_vk"))
-        jitter_m, min_trip_m, min_speed_kmh = self.params
-        rides = (fct_vehicle_trips(history, jitter_m, min_trip_m, min_speed_kmh)
+        _overwrite(keyed, self._path("observations"), ["_bucket", "_batch"])
+
+        earliest = keyed.groupBy("_bucket", "_vk").agg(F.min(order_key()).alias("_first_new"))
+        starts = self._current_starts(spark, batch_id)
+        if starts is None:
+            cuts = earliest.withColumn("_cut", F.lit(None).cast(earliest.schema["_first_new"].dataType))
+        else:
+            cuts = (earliest.join(starts, "_vk", "left")
+                    .groupBy("_bucket", "_vk")
+                    .agg(F.max(F.when(F.col("_start") < F.col("_first_new"), F.col("_start")))
+                         .alias("_cut")))
+        cuts = cuts.select("_bucket", "_vk", "_cut").persist()
+
+        stored = spark.read.parquet(self._path("observations"))
+        tail = (stored.join(cuts, ["_bucket", "_vk"], "inner")
+                .where(F.col("_cut").isNull() | (order_key() >= F.col("_cut")))
+                .select("vehicle_id", "measured_at", "lat", "lon", "is_disabled", "is_reserved")
+                .distinct())
+        islands = number_islands(tail, self.jitter_m).persist()
+        rides = (plausible_trips(with_trip_metrics(collapse_islands(in_service(islands))),
+                                 self.min_trip_m, self.min_speed_kmh)
+                 .select(*TRIP_COLUMNS)
                  .withColumn("_vk", vehicle_key(F.col("vehicle_id")))
                  .withColumn("_batch", F.lit(batch_id)))
-        _overwrite(rides, f"{self.root}/rides", ["_batch"])
-        _overwrite(touched.select("_vk").withColumn("_batch", F.lit(batch_id)),
-                   f"{self.root}/revisions", ["_batch"])
-        keyed.unpersist()
+        island_starts = (islands.groupBy("_vk", "island")
+                         .agg(F.min(order_key()).alias("_start"))
+                         .select("_vk", "_start", F.lit(batch_id).alias("_batch")))
+        cut_time = (F.when(F.col("_cut").isNull(), F.lit(_BEFORE_ALL).cast("timestamp_ntz"))
+                    .when(F.col("_cut.measured_at").isNull(),
+                          F.lit(_AFTER_ALL).cast("timestamp_ntz"))
+                    .otherwise(F.col("_cut.measured_at")))
+        revision = cuts.select("_vk", "_cut", cut_time.alias("_cut_time"),
+                               F.lit(batch_id).alias("_batch"))
+        _overwrite(rides, self._path("rides"), ["_batch"])
+        _overwrite(island_starts, self._path("starts"), ["_batch"])
+        _overwrite(revision, self._path("revisions"), ["_batch"])
+        for frame in (islands, cuts, keyed):
+            frame.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current rides: per vehicle, the rides of its latest revision."""
-        latest = (spark.read.parquet(f"{self.root}/revisions")
-                  .groupBy("_vk").agg(F.max("_batch").alias("_batch")))
-        rides = spark.read.parquet(f"{self.root}/rides")
-        return rides.join(latest, ["_vk", "_batch"], "inner").select(*TRIP_COLUMNS)
+        """The current rides: each revision's rides before the next cut of their vehicle."""
+        revisions = self._revisions(spark)
+        valid = (F.coalesce(F.col("_later_full"), F.lit(0)) == 0) & (
+            F.col("_upper_time").isNull() | (F.col("departed_at") < F.col("_upper_time")))
+        return (spark.read.parquet(self._path("rides"))
+                .join(revisions.select("_vk", "_batch", "_later_full", "_upper_time"),
+                      ["_vk", "_batch"], "inner")
+                .where(valid)
+                .select(*TRIP_COLUMNS))
 
 
 def start_trip_stream(vehicle_reports: DataFrame, merger: TripMerger, checkpoint: str,

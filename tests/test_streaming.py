@@ -105,3 +105,19 @@ def test_alert_state_carries_across_batches():
     assert second.values.tolist() == [["h", 4, "recovered"]]
     assert state.get == (4, 5, False)
 
+
+
+def test_a_new_poll_revises_only_the_tail_of_a_track(spark, tmp_path):
+    # Two rides separated by a stop, then one more poll arrives at the end.
+    offsets = [0, 100, 200, 300, 300, 300, 400, 500, 600]
+    rows = [report("a", T0 + 60 * p, 50.0 + M * m) for p, m in enumerate(offsets)]
+    extra = report("a", T0 + 60 * 9, 50.0 + M * 700)
+    merger = TripMerger(str(tmp_path / "tail"))
+    merger(spark.createDataFrame(rows, REPORTS), 0)
+    merger(spark.createDataFrame([extra], REPORTS), 1)
+    revised = spark.read.parquet(str(tmp_path / "tail" / "rides")).where("_batch = 1").collect()
+    assert len(revised) == 1 and revised[0].departed_at > dt.datetime.fromtimestamp(T0 + 60 * 4)
+    full = fct_vehicle_trips(fct_vehicle_snapshots(bronze_vehicle_status(
+        spark.createDataFrame(rows + [extra], REPORTS))))
+    assert_same_rows(merger.read(spark).collect(), full.collect())
+    assert full.count() == 2
