@@ -48,11 +48,6 @@ def epoch_to_local(epoch: str | Column, tz: str = LOCAL_TZ) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _ntz_epoch())
 
 
-def instant_to_local(ts: str | Column, tz: str = LOCAL_TZ) -> Column:
-    """An instant (TIMESTAMP) to its wall-clock time in ``tz`` as NTZ."""
-    return epoch_to_local(F.unix_seconds(_col(ts)), tz)
-
-
 def floor_hour(ntz: str | Column) -> Column:
     """Truncate a TIMESTAMP_NTZ to the hour, staying NTZ.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,7 +67,3 @@ def grid_cell(value: str | Column, cells_per_degree: int) -> Column:
     """Fixed map-grid index ``floor(value * cells_per_degree)`` as bigint."""
     return F.floor(_col(value) * F.lit(cells_per_degree)).cast("bigint")
 
-
-def metres_to_degrees_lat(metres: float) -> float:
-    """Approximate latitude span in degrees of ``metres`` on the sphere."""
-    return math.degrees(metres / EARTH_RADIUS_M)

@@ -17,7 +17,6 @@ from fleetlens.operators.latest import latest_per_key
 from fleetlens.operators.pricing import quote_fares
 from fleetlens.operators.spatial import SNAP_RADIUS_M, broadcast_if_small, hub_cells, snap_points
 from fleetlens.plans.bronze import capacity_total
-from fleetlens.plans.gold import share
 
 IDLE_WINDOW_HOURS = 24
 """A vehicle with no ride started within this many hours of the data's end is idle."""

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,7 +78,7 @@ class TripMerger:
     def _read(self, spark: SparkSession, name: str) -> DataFrame | None:
         try:
             return spark.read.parquet(self._path(name))
-        except Exception:
+        except AnalysisException:
             return None
 
     def _revisions(self, spark: SparkSession, before_batch: int | None = None
