@@ -15,7 +15,9 @@ from fleetlens.functions.geo import grid_cell, haversine_m
 from fleetlens.operators.history import validity_intervals
 from fleetlens.operators.latest import latest_per_key
 from fleetlens.operators.pricing import quote_fares
+from fleetlens.operators.sequences import day_chunk, running_sum_before, with_previous
 from fleetlens.operators.spatial import SNAP_RADIUS_M, broadcast_if_small, hub_cells, snap_points
+from fleetlens.operators.tracks import vehicle_key
 from fleetlens.plans.bronze import capacity_total
 
 IDLE_WINDOW_HOURS = 24
@@ -49,11 +51,9 @@ def station_empty_spells(bronze_station: DataFrame) -> DataFrame:
                       & F.col("num_bikes_available").isNotNull())
                .distinct())
     empty = F.col("num_bikes_available") == 0
-    before = (Window.partitionBy("station_id")
-              .orderBy("reported_at_utc", "num_bikes_available")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    keyed = reports.withColumn(
-        "_run", F.coalesce(F.sum(F.when(empty, 0).otherwise(1)).over(before), F.lit(0)))
+    order = [F.col("reported_at_utc"), F.col("num_bikes_available")]
+    keyed = running_sum_before(reports, "station_id", day_chunk("reported_at_utc"), order,
+                               F.when(empty, 0).otherwise(1), "_run")
     return (keyed.groupBy("station_id", "_run")
             .agg(F.count_if(empty).alias("reports"),
                  F.min(F.when(empty, F.col("reported_at_utc"))).alias("spell_start"),
@@ -213,14 +213,17 @@ def unsnapped_trip_ends_hourly(snapped: DataFrame) -> DataFrame:
 
 
 def vehicle_dwell_between_rides(trips: DataFrame) -> DataFrame:
-    """Idle wall-clock seconds between consecutive rides of each vehicle."""
-    order = Window.partitionBy("vehicle_id").orderBy(
-        F.col("departed_at").asc_nulls_last(), F.col("arrived_at").asc_nulls_last(),
-        F.col("start_lat").asc_nulls_last(), F.col("start_lon").asc_nulls_last())
-    return (trips
-            .withColumn("previous_arrived_at", F.lag("arrived_at").over(order))
-            .withColumn("_has_prev", F.row_number().over(order) > 1)
-            .where(F.col("_has_prev"))
+    """Idle wall-clock seconds between consecutive rides of each vehicle.
+
+    Rides are ordered per vehicle by departure, arrival and start position;
+    the predecessor comes from a day-chunked window, so a shared id with very
+    many rides is never one task.
+    """
+    order = [F.col(c).asc_nulls_last() for c in
+             ("departed_at", "arrived_at", "start_lat", "start_lon")]
+    keyed = trips.withColumn("_vk", vehicle_key(F.col("vehicle_id")))
+    paired = with_previous(keyed, "_vk", day_chunk("departed_at"), order, ["arrived_at"])
+    return (paired.where(F.col("_has_previous"))
             .select("vehicle_id", "departed_at", "previous_arrived_at",
                     seconds_between("previous_arrived_at", "departed_at").alias("dwell_seconds")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_hour_instant
 from fleetlens.functions.geo import cube_cell
+from fleetlens.operators.sequences import day_chunk, running_max_before
 from fleetlens.operators.spatial import broadcast_if_small, hub_cells, within_any
 
 POLL_GAP_S = 90
@@ -109,14 +110,14 @@ def out_of_order_reports(vehicle_reports: DataFrame) -> DataFrame:
     """Entries older than a report the same id already showed in an earlier poll.
 
     The running maximum is taken over one row per (id, poll), so an id shared
-    by many devices still orders only its polls, not all of its entries.
+    by many devices still orders only its polls, not all of its entries, and
+    the polls are ordered per (id, day) with a per-day summary carried over.
     """
     rows = vehicle_reports.where(F.col("bike_id").isNotNull()
                                  & F.col("last_reported").isNotNull())
     per_poll = rows.groupBy("bike_id", "fetched_at").agg(F.max("last_reported").alias("_poll_max"))
-    earlier = (Window.partitionBy("bike_id").orderBy("fetched_at")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_poll.withColumn("prior_max", F.max("_poll_max").over(earlier)).drop("_poll_max")
+    prior = running_max_before(per_poll, "bike_id", day_chunk("fetched_at"), [F.col("fetched_at")],
+                               F.col("_poll_max"), "prior_max").drop("_poll_max")
     return (rows.join(prior, on=["bike_id", "fetched_at"], how="inner")
             .where(F.col("last_reported") < F.col("prior_max"))
             .select("poll_file", "bike_id", "last_reported", "prior_max",
