@@ -343,6 +343,12 @@ def approx_trip_quantiles_by_hour_of_day(spark: SparkSession, root: str) -> Data
         FleetPipeline(spark, root).mart_trips_enriched)
 
 
+def vehicle_battery_drain(spark: SparkSession, root: str) -> DataFrame:
+    """Battery used while riding, per vehicle and day, and per kilometre."""
+    p = FleetPipeline(spark, root)
+    return analytics.vehicle_battery_drain(p.fct_vehicle_trips, p.fct_vehicle_snapshots)
+
+
 def new_hub_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Proposed hub sites where many rides start or end away from every hub."""
     p = FleetPipeline(spark, root)

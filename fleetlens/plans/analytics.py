@@ -331,3 +331,44 @@ def new_hub_candidates(snapped: DataFrame, stations: DataFrame,
             .select("cell_lat", "cell_lon", "candidate_lat", "candidate_lon", "ride_ends",
                     "departures", "arrivals", "vehicles", "nearest_hub_id", "nearest_hub_m")
             .orderBy(F.col("ride_ends").desc(), "cell_lat", "cell_lon"))
+
+
+def vehicle_battery_drain(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per vehicle and local day of departure: battery used while riding, per kilometre.
+
+    A ride's battery use is the mean battery reading of its vehicle at the
+    departure instant minus the mean reading at the arrival instant (readings
+    at one instant are averaged, since a shared id can report several). Rides
+    without both readings count as rides and distance but not as battery use.
+    ``battery_used_per_km`` divides the battery used by the kilometres of the
+    rides that have both readings; a steadily rising value flags a wearing
+    battery. Readings are one aggregate per (vehicle, instant), shuffled once
+    and joined to both ride ends.
+    """
+    readings = (snapshots
+                .where(F.col("vehicle_id").isNotNull() & F.col("measured_at").isNotNull()
+                       & F.col("current_fuel_percent").isNotNull())
+                .groupBy("vehicle_id", "measured_at")
+                .agg(F.avg("current_fuel_percent").alias("_fuel")))
+    at_start = readings.select(F.col("vehicle_id").alias("_sv"), F.col("measured_at").alias("_st"),
+                               F.col("_fuel").alias("_start_fuel"))
+    at_end = readings.select(F.col("vehicle_id").alias("_ev"), F.col("measured_at").alias("_et"),
+                             F.col("_fuel").alias("_end_fuel"))
+    rides = (trips
+             .join(at_start, (trips["vehicle_id"] == at_start["_sv"])
+                   & (trips["departed_at"] == at_start["_st"]), "left")
+             .join(at_end, (trips["vehicle_id"] == at_end["_ev"])
+                   & (trips["arrived_at"] == at_end["_et"]), "left")
+             .withColumn("_used", F.col("_start_fuel") - F.col("_end_fuel")))
+    known = F.col("_used").isNotNull()
+    daily = (rides
+             .groupBy("vehicle_id", F.col("departed_at").cast("date").alias("dt"))
+             .agg(F.count(F.lit(1)).alias("rides"),
+                  (F.sum("distance_m") / F.lit(1000.0)).alias("ridden_km"),
+                  F.count_if(known).alias("rides_with_battery"),
+                  F.sum("_used").alias("battery_used"),
+                  (F.sum(F.when(known, F.col("distance_m"))) / F.lit(1000.0)).alias("_known_km")))
+    return daily.select("vehicle_id", "dt", "rides", "ridden_km", "rides_with_battery",
+                        "battery_used",
+                        F.try_divide(F.col("battery_used"), F.col("_known_km"))
+                        .alias("battery_used_per_km"))
