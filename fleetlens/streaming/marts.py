@@ -7,8 +7,9 @@ job) does three things:
    minima, maxima, flag counts - and, for the fleet mart, its distinct
    (hour, type, vehicle) ids, under ``_hour=<hour>/_batch=<batch id>``;
 2. finds the hours it touched, late reports' hours included;
-3. recomputes those hours from all stored partials and rewrites exactly those
-   hour partitions of the mart (dynamic partition overwrite).
+3. recomputes those hours from the stored partials of those hours only (it
+   reads just their folders) and rewrites exactly those hour partitions of
+   the mart (dynamic partition overwrite).
 
 Writes are keyed by batch id and overwrite their own partitions, so a replayed
 batch after a failure or restart gives the same stores and mart. The stores
@@ -49,6 +50,17 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def _touched_hours(snaps: DataFrame) -> list[str]:
+    """The hour partitions a batch touched: a handful of keys, never the batch's rows."""
+    return [r._hour for r in snaps.select("_hour").distinct().collect()]
+
+
+def _read_hours(spark: SparkSession, path: str, hours: list[str]) -> DataFrame:
+    """Only the given hour partitions of a store, so a batch never lists the whole history."""
+    return (spark.read.option("basePath", path)
+            .parquet(*[f"{path}/_hour={h}" for h in hours]))
+
+
 class FleetHealthUpserts:
     """Keeps the hourly fleet-health mart under ``root`` current, batch by batch."""
 
@@ -85,9 +97,12 @@ class FleetHealthUpserts:
         _overwrite(partials, f"{self.root}/partials", ["_hour", "_batch"])
         _overwrite(ids, f"{self.root}/ids", ["_hour", "_batch"])
 
-        touched = snaps.select("_hour").distinct()
-        stored = spark.read.parquet(f"{self.root}/partials").join(touched, "_hour", "left_semi")
-        stored_ids = spark.read.parquet(f"{self.root}/ids").join(touched, "_hour", "left_semi")
+        hours = _touched_hours(snaps)
+        if not hours:
+            snaps.unpersist()
+            return
+        stored = _read_hours(spark, f"{self.root}/partials", hours)
+        stored_ids = _read_hours(spark, f"{self.root}/ids", hours)
         group = ["_hour", "hour", "vehicle_type_id"]
         sums = (stored.groupBy(*group)
                 .agg(F.sum("rows").alias("rows"), F.sum("fuel_n").alias("fuel_n"),
@@ -143,8 +158,11 @@ class UtilizationUpserts:
                          F.count_if(F.coalesce(F.col("is_renting"), F.lit(False))).alias("renting"))
                     .withColumn("_batch", F.lit(batch_id)))
         _overwrite(partials, f"{self.root}/partials", ["_hour", "_batch"])
-        touched = snaps.select("_hour").distinct()
-        stored = spark.read.parquet(f"{self.root}/partials").join(touched, "_hour", "left_semi")
+        hours = _touched_hours(snaps)
+        if not hours:
+            snaps.unpersist()
+            return
+        stored = _read_hours(spark, f"{self.root}/partials", hours)
         merged = (stored.groupBy("_hour", "hour", "station_id")
                   .agg(F.sum("polls").cast("bigint").alias("polls"),
                        F.try_divide(F.sum("bikes_sum").cast("double"),
