@@ -8,7 +8,7 @@ import json
 import pytest
 
 from fleetlens.plans.ingest import ingest_vehicle_documents
-from fleetlens.sources.documents import quarantine, read_poll_files
+from fleetlens.sources.documents import quarantine, read_feed
 from fleetlens.sources.landed import union_polls
 from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse
 
@@ -49,7 +49,7 @@ def test_poll_files_are_read_whole_from_the_landing_layout(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "free_bike_status_20261024T120000.json").write_text(body)
     (folder / "station_status_20261024T120000.json").write_text("{}")
-    files = read_poll_files(spark, str(tmp_path), "free_bike_status")
+    files = read_feed(spark, str(tmp_path), "free_bike_status")
     got = files.collect()
     assert len(got) == 1 and got[0].body == body and got[0].path.endswith("120000.json")
 
