@@ -27,7 +27,7 @@ from fleetlens.plans.ingest import (
 )
 from fleetlens.plans.pipeline import FleetPipeline
 from fleetlens.plans.quality import check_rules, null_violations
-from fleetlens.sources.documents import quarantine
+from fleetlens.sources.documents import feed_files_from_json, landed_tables, quarantine
 from fleetlens.sources.landed import Landing
 from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root
 
@@ -396,6 +396,24 @@ def archive_polls(spark: SparkSession, root: str) -> DataFrame:
     return written.select("feed", "fetch_date", "path", "body")
 
 
+def land_poll_files(spark: SparkSession, json_dir: str, landing_root: str) -> dict[str, DataFrame]:
+    """Compact the poller's JSON files under ``json_dir`` into the landed Parquet tables.
+
+    Writes ``<landing_root>/<table>.parquet`` for every landed table (replacing
+    earlier output) and the documents that are not complete JSON to
+    ``<landing_root>/quarantine.parquet``; returns the tables read back. The
+    result is a landing root every other job reads.
+    """
+    files = feed_files_from_json(spark, json_dir)
+    written = {}
+    for table, df in landed_tables(files).items():
+        df.write.mode("overwrite").parquet(f"{landing_root.rstrip('/')}/{table}.parquet")
+        written[table] = spark.read.parquet(f"{landing_root.rstrip('/')}/{table}.parquet")
+    quarantine(files).write.mode("overwrite").parquet(
+        f"{landing_root.rstrip('/')}/quarantine.parquet")
+    return written
+
+
 def dim_stations_from_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """The hub dimension straight from landed station_information files."""
     files = feed_documents(Landing(spark, root).feed_files(), "station_information")
