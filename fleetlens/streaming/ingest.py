@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.clock import LOCAL_TZ
-from fleetlens.plans.bronze import bronze_vehicle_status
+from fleetlens.plans.bronze import bronze_station_status, bronze_vehicle_status
 from fleetlens.plans.ingest import ingest_station_documents, ingest_vehicle_documents
-from fleetlens.plans.silver import fct_vehicle_snapshots
+from fleetlens.plans.silver import fct_station_snapshots, fct_vehicle_snapshots
 from fleetlens.sources.documents import quarantine_rows
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -80,3 +80,11 @@ def start_vehicle_snapshot_stream(vehicle_reports: DataFrame, table_path: str, c
     """Stream vehicle feed rows into the snapshot table (by dt); repeats stay repeated."""
     snapshots = fct_vehicle_snapshots(bronze_vehicle_status(vehicle_reports, tz))
     return _start(snapshots, table_path, checkpoint, trigger, ["dt"])
+
+
+def start_station_snapshot_stream(station_status_polls: DataFrame, table_path: str,
+                                  checkpoint: str, trigger: dict | None = None,
+                                  tz: str = LOCAL_TZ) -> StreamingQuery:
+    """Stream station_status documents into the hub availability table (by dt)."""
+    snapshots = fct_station_snapshots(bronze_station_status(station_status_polls, tz))
+    return _start(snapshots, table_path, checkpoint, trigger, ["dt"])

@@ -8,7 +8,7 @@ import json
 from fleetlens.plans.ingest import archive_rows
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming.alerts import hub_reports, start_empty_alerts
-from fleetlens.streaming.ingest import start_document_ingestion
+from fleetlens.streaming.ingest import start_document_ingestion, start_station_snapshot_stream
 
 FILES = "path string, feed string, fetched_at timestamp, body string"
 T = dt.datetime(2026, 10, 24, 12, tzinfo=dt.timezone.utc)
@@ -87,3 +87,9 @@ def test_alert_stream_emits_each_transition_once(spark, tmp_path):
     alerts = sorted((r.kind, int(r.alert_at.timestamp())) for r in spark.read.parquet(out).collect())
     assert alerts == [("empty", 1792864060), ("empty", 1792864240), ("recovered", 1792864180)]
     assert hub_reports(spark.createDataFrame(batches[0], schema)).count() == 2
+
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing))
+    start_station_snapshot_stream(stream, str(tmp_path / "snaps"), str(tmp_path / "snap-ckpt"),
+                                  {"availableNow": True}).awaitTermination()
+    snaps = spark.read.parquet(str(tmp_path / "snaps"))
+    assert snaps.count() == 6 and snaps.where("vehicles_parked != 0").count() == 0
