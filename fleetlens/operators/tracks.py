@@ -14,7 +14,8 @@ id can hold a large share of all rows), so the track is cut into time chunks:
 2. a small per-chunk summary (first row, last row, openings inside the chunk)
    is ordered per vehicle to find each chunk's predecessor row and the number
    of islands opened before the chunk;
-3. that summary is joined back, so each row gets a global island number.
+3. that summary is joined back, so each row's island number is the islands
+   opened before its chunk plus those opened in the chunk up to the row.
 
 Only the summary (one row per vehicle and chunk) is ordered per vehicle.
 """
@@ -98,7 +99,11 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
             .withColumn("_inner_open",
                         F.when(F.col("_pos") > 1,
                                _opens(F.col("_prev_lat"), F.col("_prev_lon"),
-                                      F.col("lat"), F.col("lon"), jitter_m))))
+                                      F.col("lat"), F.col("lon"), jitter_m)))
+            .withColumn("_inner_run",
+                        F.sum(F.coalesce(F.col("_inner_open"), F.lit(0)))
+                        .over(in_chunk.rowsBetween(Window.unboundedPreceding,
+                                                   Window.currentRow))))
 
     point = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
     summary = rows.groupBy("_vk", "_chunk").agg(
@@ -120,12 +125,15 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
                            F.coalesce(F.sum("_chunk_opens").over(before), F.lit(0)).cast("bigint"))
                .select("_vk", "_chunk", "_first_open", "_offset"))
 
+    # Islands opened up to a row: those before its chunk, the chunk's first row
+    # if it opens one, and the in-chunk openings up to the row (from the first
+    # window pass), so no second pass over the rows is needed after the join.
     joined = rows.join(summary, on=["_vk", "_chunk"], how="inner")
-    opens = F.when(F.col("_pos") == 1, F.col("_first_open")).otherwise(F.col("_inner_open"))
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (joined
-            .withColumn("island", F.col("_offset") + F.sum(opens).over(running))
-            .drop("_prev_lat", "_prev_lon", "_inner_open", "_first_open", "_offset"))
+            .withColumn("island", (F.col("_offset") + F.col("_first_open")
+                                   + F.col("_inner_run")).cast("bigint"))
+            .drop("_prev_lat", "_prev_lon", "_inner_open", "_inner_run", "_first_open",
+                  "_offset"))
 
 
 def collapse_islands(islands: DataFrame, min_points: int = 2) -> DataFrame:
