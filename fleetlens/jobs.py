@@ -349,6 +349,12 @@ def vehicle_battery_drain(spark: SparkSession, root: str) -> DataFrame:
     return analytics.vehicle_battery_drain(p.fct_vehicle_trips, p.fct_vehicle_snapshots)
 
 
+def hub_rebalancing_moves(spark: SparkSession, root: str) -> DataFrame:
+    """For each hub-hour that ran mostly empty, the nearest hub with spare vehicles."""
+    p = FleetPipeline(spark, root)
+    return analytics.hub_rebalancing_moves(p.mart_station_utilization_hourly, p.dim_stations)
+
+
 def new_hub_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Proposed hub sites where many rides start or end away from every hub."""
     p = FleetPipeline(spark, root)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import floor_hour, seconds_between
-from fleetlens.functions.geo import grid_cell, haversine_m
+from fleetlens.functions.geo import cube_cell, grid_cell, haversine_m, neighbour_cells
 from fleetlens.operators.history import validity_intervals
 from fleetlens.operators.latest import latest_per_key
 from fleetlens.operators.pricing import quote_fares
@@ -372,3 +372,53 @@ def vehicle_battery_drain(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
                         "battery_used",
                         F.try_divide(F.col("battery_used"), F.col("_known_km"))
                         .alias("battery_used_per_km"))
+
+
+REBALANCE_EMPTY_SHARE = 0.5
+"""A hub-hour with at least this share of empty polls needs vehicles."""
+REBALANCE_SPARE_VEHICLES = 5
+"""A hub-hour whose fewest available vehicles is at least this can give some away."""
+REBALANCE_RADIUS_M = 1_000.0
+"""Largest distance between a hub in need and the hub that supplies it."""
+
+
+def hub_rebalancing_moves(utilization: DataFrame, stations: DataFrame,
+                          empty_share: float = REBALANCE_EMPTY_SHARE,
+                          spare: int = REBALANCE_SPARE_VEHICLES,
+                          radius_m: float = REBALANCE_RADIUS_M) -> DataFrame:
+    """Rebalancing work list: for every hub-hour that ran mostly empty, the nearest donor hub.
+
+    A donor is a hub within ``radius_m`` that never had fewer than ``spare``
+    vehicles in the same hour. Donors are indexed by (hour, cube cell) as in
+    hub snapping, so each hub in need searches only the donors of its own
+    hour and neighbourhood (ties go to the smaller station id). Hub-hours
+    without a donor in reach are kept with a null donor: they need a van.
+    """
+    located = (utilization.join(stations.select("station_id", "latitude", "longitude"),
+                                "station_id", "inner")
+               .where(F.col("hour").isNotNull()))
+    needy = located.where(F.col("empty_share") >= F.lit(empty_share))
+    donors = (located.where(F.col("min_bikes_available") >= F.lit(spare))
+              .select("hour", "station_id", "latitude", "longitude",
+                      F.col("min_bikes_available").alias("spare_vehicles")))
+    donor_cells = (donors
+                   .select("hour", F.explode(neighbour_cells("latitude", "longitude", radius_m))
+                           .alias("_cell"),
+                           F.struct("station_id", "latitude", "longitude").alias("hub"))
+                   .groupBy("hour", "_cell").agg(F.collect_list("hub").alias("_donors")))
+    keyed = needy.withColumn("_cell", cube_cell("latitude", "longitude", radius_m))
+    matched = keyed.join(donor_cells, ["hour", "_cell"], "left")
+    near = F.filter(
+        F.transform(F.col("_donors"), lambda h: F.struct(
+            haversine_m(F.col("latitude"), F.col("longitude"), h["latitude"], h["longitude"])
+            .alias("distance_m"), h["station_id"].alias("donor_station_id"))),
+        lambda c: (c["distance_m"] < F.lit(radius_m))
+        & (c["donor_station_id"] != F.col("station_id")))
+    best = F.array_min(near)
+    moves = matched.select("hour", "station_id", "empty_share",
+                           best["donor_station_id"].alias("donor_station_id"),
+                           best["distance_m"].alias("distance_m"))
+    spare_of = donors.select("hour", F.col("station_id").alias("donor_station_id"),
+                             "spare_vehicles")
+    return moves.join(spare_of, ["hour", "donor_station_id"], "left").select(
+        "hour", "station_id", "empty_share", "donor_station_id", "spare_vehicles", "distance_m")
