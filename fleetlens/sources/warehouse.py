@@ -88,7 +88,9 @@ class Warehouse:
         try:
             df = reader.parquet(path)
         except AnalysisException as exc:
-            raise TableNotBuiltError(name, path) from exc
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                raise TableNotBuiltError(name, path) from exc
+            raise
         if schema is not None:
             df = df.select(*[f.name for f in schema.fields])
         return df

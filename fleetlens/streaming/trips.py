@@ -78,8 +78,10 @@ class TripMerger:
     def _read(self, spark: SparkSession, name: str) -> DataFrame | None:
         try:
             return spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _revisions(self, spark: SparkSession, before_batch: int | None = None
                    ) -> DataFrame | None:
