@@ -72,3 +72,21 @@ def test_flows_drop_unsnapped_and_same_hub_rides(spark):
     rows = mart_station_od_flows_hourly(trips, hubs).collect()
     assert [(r.start_station_id, r.end_station_id, r.trips_count, r.avg_distance_m)
             for r in rows] == [("h1", "h2", 2, 2000.0)]
+
+
+def test_rebalancing_picks_the_nearest_donor_of_the_same_hour(spark):
+    from fleetlens.plans.analytics import hub_rebalancing_moves
+    h1, h2 = dt.datetime(2026, 10, 24, 10), dt.datetime(2026, 10, 24, 11)
+    util = spark.createDataFrame([
+        ("need", h1, 1.0, 0), ("near_a", h1, 0.0, 6), ("near_b", h1, 0.0, 9),
+        ("far", h1, 0.0, 20), ("need", h2, 0.6, 0), ("near_a", h2, 0.0, 2),
+        ("lonely", h1, 0.9, 0)],
+        "station_id string, hour timestamp_ntz, empty_share double, min_bikes_available bigint")
+    hubs = spark.createDataFrame([
+        ("need", 50.0, 19.9), ("near_a", 50.0 + 500 / DEG_M, 19.9),
+        ("near_b", 50.0 - 500 / DEG_M, 19.9), ("far", 50.0 + 1001 / DEG_M, 19.9),
+        ("lonely", 51.0, 19.9)], HUBS)
+    got = {(r.station_id, r.hour): (r.donor_station_id, r.spare_vehicles)
+           for r in hub_rebalancing_moves(util, hubs).collect()}
+    assert got == {("need", h1): ("near_a", 6), ("need", h2): (None, None),
+                   ("lonely", h1): (None, None)}
