@@ -48,3 +48,13 @@ def test_hub_filter_reaches_the_scan(spark, data_dir):
     reports = FleetPipeline(spark, root).landing.vehicle_reports()
     text = plan_text(reports.where("bike_id = 'x'").select("lat"))
     assert "PushedFilters: [IsNotNull(bike_id), EqualTo(bike_id,x)]" in text
+
+
+def test_ride_reconstruction_shares_its_track_shuffle(spark, data_dir):
+    from fleetlens.plans.pipeline import FleetPipeline
+    rides = FleetPipeline(spark, os.path.join(data_dir, "sf0.001")).fct_vehicle_trips
+    rides.collect()
+    text = plan_text(rides)
+    assert "isFinalPlan=true" in text
+    assert "ReusedExchange" in text
+    assert text.count("Exchange hashpartitioning") <= 5
