@@ -129,7 +129,15 @@ class TripMerger:
                          .alias("_cut")))
         cuts = cuts.select("_bucket", "_vk", "_cut").persist()
 
-        stored = spark.read.parquet(self._path("observations"))
+        # Only the vehicle buckets this batch touched (a handful of keys) are read.
+        buckets = [r._bucket for r in cuts.select("_bucket").distinct().collect()]
+        if not buckets:
+            for frame in (cuts, keyed):
+                frame.unpersist()
+            return
+        store = self._path("observations")
+        stored = (spark.read.option("basePath", store)
+                  .parquet(*[f"{store}/_bucket={b}" for b in buckets]))
         tail = (stored.join(cuts, ["_bucket", "_vk"], "inner")
                 .where(F.col("_cut").isNull() | (order_key() >= F.col("_cut")))
                 .select("vehicle_id", "measured_at", "lat", "lon", "is_disabled", "is_reserved")
