@@ -7,12 +7,12 @@ freshness, and rides that look like van moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_hour_instant
 from fleetlens.functions.geo import cube_cell
-from fleetlens.operators.sequences import day_chunk, running_max_before
+from fleetlens.operators.sequences import day_chunk, running_max_before, with_previous
 from fleetlens.operators.spatial import broadcast_if_small, hub_cells, within_any
 
 POLL_GAP_S = 90
@@ -58,18 +58,21 @@ def missing_polls(vehicle_reports: DataFrame, station_status_polls: DataFrame,
                   max_gap_s: int = POLL_GAP_S) -> DataFrame:
     """Gaps longer than ``max_gap_s`` between consecutive polls per system and feed.
 
-    The window runs over distinct poll instants (about 1,440 a day per system
-    and feed), not over feed entries.
+    Each distinct poll instant is paired with the previous one of its system
+    and feed through a day-chunked window, so even a system holding most of
+    the polls is ordered one day at a time.
     """
-    polls = poll_instants(vehicle_reports, station_status_polls)
-    order = Window.partitionBy("system_id", "feed").orderBy("fetched_at")
-    gaps = (polls
-            .withColumn("gap_end", F.lead("fetched_at").over(order))
+    polls = (poll_instants(vehicle_reports, station_status_polls)
+             .withColumn("_key", F.concat_ws("|", F.col("feed"), F.col("system_id"))))
+    paired = with_previous(polls, "_key", day_chunk("fetched_at"), [F.col("fetched_at")],
+                           ["fetched_at"])
+    gaps = (paired.where(F.col("_has_previous"))
             .withColumn("gap_seconds",
-                        F.unix_seconds("gap_end") - F.unix_seconds("fetched_at"))
+                        F.unix_seconds("fetched_at") - F.unix_seconds("previous_fetched_at"))
             .where(F.col("gap_seconds") > max_gap_s))
     return gaps.select(
-        "system_id", "feed", F.col("fetched_at").alias("gap_start"), "gap_end",
+        "system_id", "feed", F.col("previous_fetched_at").alias("gap_start"),
+        F.col("fetched_at").alias("gap_end"),
         F.col("gap_seconds").cast("bigint").alias("gap_seconds"),
         (F.floor((F.col("gap_seconds") + F.lit(30)) / F.lit(60)) - F.lit(1))
         .cast("bigint").alias("missed_polls"))
