@@ -21,7 +21,7 @@ from fleetlens.llm import words
 from fleetlens.llm.shared import settled
 
 #: Words whose tokens a Python worker remembers; it then starts anew.
-REMEMBERED, SLOTS = 2_000_000, 1 << 22
+REMEMBERED, SLOTS = 1_000_000, 1 << 21
 #: Sequences that are open at once, and pieces that one task packs on average.
 OPEN, PACKED = 100_000, 250_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
