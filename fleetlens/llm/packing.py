@@ -176,9 +176,10 @@ def packed(pieces: DataFrame, length: int = 2048, most_open: int = OPEN) -> Data
     def run(batches):
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        batches = [b for b in batches if len(b)]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         at, offsets = best_fit(table.column(at_length).to_pylist(), length, most_open)
         base = TaskContext.get().partitionId() << 40
         table = table.append_column("sequence_id", pa.array(np.array(at, np.int64) + base)).append_column("offset", pa.array(offsets, pa.int64()))

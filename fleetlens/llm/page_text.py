@@ -36,7 +36,7 @@ def _features(page_blocks: list[list[Block]]) -> dict[str, np.ndarray]:
     flat = [b for page in page_blocks for b in page]
     parts: dict[str, int] = {}
     # The innermost parts say most: they count again, each and together.
-    path = [[parts.setdefault(p, len(parts)) for p in (*dict.fromkeys(b.path), *(f"/{p}" for p in b.path[-2:]), ">".join(b.path[-2:]))] for b in flat]
+    path = [[parts.setdefault(p, len(parts)) for p in (*dict.fromkeys(b.path), *(f"/{p}" for p in b.path[-2:]), f">{'>'.join(b.path[-2:])}")] for b in flat]
     hashed = np.concatenate([w.hashes for _, _, w in words.chunks(words.texts_of(pa.array(list(parts), pa.string())), b"")] or [np.zeros(0, np.uint64)])
     which = np.fromiter((p for row in path for p in row), np.int64)
     found = [(first, w) for first, _, w in words.chunks(words.texts_of(pa.array([b.text for b in flat], pa.string())), words.NOT_ALPHANUMERIC)]

@@ -63,7 +63,7 @@ def _count(batches):
 
 
 def _weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    parts = [np.bincount(owner, ratios[bucket], n) for _, n, bucket, owner in _ngrams(texts)]
+    parts = [np.bincount(owner, ratios[bucket], n).astype(float) for _, n, bucket, owner in _ngrams(texts)]
     return np.concatenate(parts) if parts else np.zeros(0)
 
 
