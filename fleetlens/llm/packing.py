@@ -10,6 +10,7 @@ closes first.
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,8 @@ def tokenised(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches):
+        # Spark runs the tasks side by side; threads within one would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer.value not in _ENCODERS:
             _ENCODERS.clear()
             _ENCODERS[tokenizer.value] = WordEncoder(tokenizer.value)

@@ -118,7 +118,8 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A text column as one array of large strings, null as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    return column.fill_null("") if column.null_count else column
 
 
 def chunks(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True,
