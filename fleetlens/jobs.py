@@ -26,8 +26,13 @@ from fleetlens.plans.ingest import (
     ingest_vehicle_documents,
 )
 from fleetlens.plans.pipeline import FleetPipeline
-from fleetlens.plans.quality import check_rules, null_violations
-from fleetlens.sources.documents import feed_files_from_json, landed_tables, quarantine
+from fleetlens.plans.quality import check_rules, duplicate_keys, null_violations
+from fleetlens.sources.documents import (
+    feed_files_from_json,
+    landed_tables,
+    quarantine,
+    system_of,
+)
 from fleetlens.sources.landed import Landing
 from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root
 
@@ -41,6 +46,21 @@ NOT_NULL_AFTER_WRITE: dict[str, list[str]] = {
 }
 """Columns each layered table must fill, checked after its write."""
 
+UNIQUE_AFTER_WRITE = {"dim_stations": ["station_id"]}
+"""Keys that must not repeat, checked after the write."""
+
+
+class BuiltTables:
+    """The written layered tables as attributes; a missing one raises ``TableNotBuiltError``."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in LAYERED_TABLES:
+            raise AttributeError(name)
+        return self._warehouse.read(LAYERED_TABLES[name][0], name)
+
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
     """The build folder for the landing ``root`` under the session's shared folder."""
@@ -48,7 +68,7 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
 
 
 def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Write a layered table, log its not-null check, and return it read back."""
+    """Write a layered table, log its not-null and uniqueness checks, and return it read back."""
     layer, partition_by = LAYERED_TABLES[name]
     written = warehouse_for(spark, root).write(df, layer, name, partition_by)
     columns = NOT_NULL_AFTER_WRITE.get(name, [])
@@ -56,6 +76,9 @@ def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFra
         for column, failures in null_violations(written, columns).items():
             if failures:
                 log.warning("%s.%s has %d null values", name, column, failures)
+    if keys := UNIQUE_AFTER_WRITE.get(name):
+        if failures := duplicate_keys(written, keys).count():
+            log.warning("%s has %d repeated values of %s", name, failures, ", ".join(keys))
     return written
 
 
@@ -126,57 +149,62 @@ def built_table_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dashboard reports ------------------------------------------------------
 
-def fleet_battery_trend(spark: SparkSession, root: str) -> DataFrame:
+def _tables(spark: SparkSession, root: str, built: bool) -> FleetPipeline | BuiltTables:
+    """The source of a report: the tables written by ``build_all``, or a fresh build."""
+    return BuiltTables(warehouse_for(spark, root)) if built else FleetPipeline(spark, root)
+
+
+def fleet_battery_trend(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Hourly fleet battery, vehicle types weighted by observations."""
-    return reports.fleet_battery_trend(FleetPipeline(spark, root).mart_fleet_health_hourly)
+    return reports.fleet_battery_trend(_tables(spark, root, built).mart_fleet_health_hourly)
 
 
-def trip_summary(spark: SparkSession, root: str) -> DataFrame:
+def trip_summary(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """One-row summary of priced rides."""
-    return reports.trip_summary(FleetPipeline(spark, root).mart_trips_enriched)
+    return reports.trip_summary(_tables(spark, root, built).mart_trips_enriched)
 
 
-def revenue_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_hour_of_day(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Rides and revenue per local hour of day."""
-    return reports.revenue_by_hour_of_day(FleetPipeline(spark, root).mart_trips_enriched)
+    return reports.revenue_by_hour_of_day(_tables(spark, root, built).mart_trips_enriched)
 
 
-def revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_hour(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Revenue per calendar hour."""
-    return reports.revenue_by_hour(FleetPipeline(spark, root).mart_trips_enriched)
+    return reports.revenue_by_hour(_tables(spark, root, built).mart_trips_enriched)
 
 
-def latest_utilization(spark: SparkSession, root: str) -> DataFrame:
+def latest_utilization(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Each hub's most recent hourly utilization."""
     return reports.latest_utilization(
-        FleetPipeline(spark, root).mart_station_utilization_hourly)
+        _tables(spark, root, built).mart_station_utilization_hourly)
 
 
-def station_board(spark: SparkSession, root: str) -> DataFrame:
+def station_board(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Hub map board with empty flag and label."""
-    p = FleetPipeline(spark, root)
+    p = _tables(spark, root, built)
     return reports.station_board(reports.latest_utilization(p.mart_station_utilization_hourly),
                                  p.dim_stations)
 
 
-def station_by_name(spark: SparkSession, root: str) -> DataFrame:
+def station_by_name(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Hub id per distinct hub name."""
-    return reports.station_by_name(FleetPipeline(spark, root).dim_stations)
+    return reports.station_by_name(_tables(spark, root, built).dim_stations)
 
 
-def driest_stations(spark: SparkSession, root: str) -> DataFrame:
+def driest_stations(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """The 15 hubs that run dry most often."""
-    return reports.driest_stations(FleetPipeline(spark, root).mart_station_utilization_hourly)
+    return reports.driest_stations(_tables(spark, root, built).mart_station_utilization_hourly)
 
 
-def station_names(spark: SparkSession, root: str) -> DataFrame:
+def station_names(spark: SparkSession, root: str, built: bool = False) -> DataFrame:
     """Sorted distinct hub names."""
-    return reports.station_names(FleetPipeline(spark, root).dim_stations)
+    return reports.station_names(_tables(spark, root, built).dim_stations)
 
 
 def station_history(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     """One hub's hourly history (default: the first hub name)."""
-    p = FleetPipeline(spark, root)
+    p = _tables(spark, root, built)
     return reports.station_history(p.mart_station_utilization_hourly, p.dim_stations, name)
 
 
@@ -406,7 +434,7 @@ def land_poll_files(spark: SparkSession, json_dir: str, landing_root: str) -> di
     """Compact the poller's JSON files under ``json_dir`` into the landed Parquet tables.
 
     Writes ``<landing_root>/<table>.parquet`` for every landed table (replacing
-    earlier output) and the documents that are not complete JSON to
+    earlier output), all raw documents to ``<landing_root>/feed_files.parquet`` and the documents that are not complete JSON to
     ``<landing_root>/quarantine.parquet``; returns the tables read back. The
     result is a landing root every other job reads.
     """
@@ -415,6 +443,8 @@ def land_poll_files(spark: SparkSession, json_dir: str, landing_root: str) -> di
     for table, df in landed_tables(files).items():
         df.write.mode("overwrite").parquet(f"{landing_root.rstrip('/')}/{table}.parquet")
         written[table] = spark.read.parquet(f"{landing_root.rstrip('/')}/{table}.parquet")
+    raw = files.select("path", system_of("path").alias("system_id"), "feed", "fetched_at", "body")
+    raw.write.mode("overwrite").parquet(f"{landing_root.rstrip('/')}/feed_files.parquet")
     quarantine(files).write.mode("overwrite").parquet(
         f"{landing_root.rstrip('/')}/quarantine.parquet")
     return written

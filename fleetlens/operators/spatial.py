@@ -7,8 +7,8 @@ equi-join on its own cell and a search of that short array. A chord is never
 longer than its arc, so no hub within the radius is missed, at the poles and
 the antimeridian included.
 
-The cell index is broadcast only when a count proves it small; otherwise it
-is a shuffle join on the cell, where adaptive execution splits hot cells.
+Spark picks the join by the size in bytes of the cell index: a small one is
+broadcast, for a large one adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -21,20 +21,6 @@ from fleetlens.functions.geo import cube_cell, haversine_m, neighbour_cells
 SNAP_RADIUS_M = 200.0
 """Default snap radius of a trip end to a parking hub, in metres."""
 
-BROADCAST_MAX_ROWS = 2_000_000
-"""Largest cell index (cell, hub) rows that may be broadcast to every task."""
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows at most ``max_rows`` rows.
-
-    The count is one cheap job over a small dimension. Above the bound the
-    frame is returned unchanged and the planner shuffles instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def hub_cells(hubs: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """Cell index: one row per cell with the array of hubs that may be within reach.
@@ -63,8 +49,7 @@ def snap_points(points: DataFrame, cells: DataFrame, lat: str, lon: str, out: st
                 radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """Add column ``out``: the nearest hub to (``lat``, ``lon``) within the radius, or null.
 
-    ``cells`` is the output of :func:`hub_cells` for the same radius (possibly
-    marked for broadcast). Every input row is kept exactly once.
+    ``cells`` is the output of :func:`hub_cells` for the same radius. Every input row is kept exactly once.
     """
     cell_col = f"_cell_{out}"
     with_cell = points.withColumn(

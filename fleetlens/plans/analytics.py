@@ -16,7 +16,7 @@ from fleetlens.operators.history import validity_intervals
 from fleetlens.operators.latest import latest_per_key
 from fleetlens.operators.pricing import quote_fares
 from fleetlens.operators.sequences import day_chunk, running_sum_before, with_previous
-from fleetlens.operators.spatial import SNAP_RADIUS_M, broadcast_if_small, hub_cells, snap_points
+from fleetlens.operators.spatial import SNAP_RADIUS_M, hub_cells, snap_points
 from fleetlens.operators.tracks import vehicle_key
 from fleetlens.plans.bronze import capacity_total
 
@@ -151,7 +151,7 @@ def low_battery_vehicles_by_hub(last_position: DataFrame, stations: DataFrame,
     """Vehicles whose newest report is under ``low_battery``, with the nearest hub in reach."""
     low = last_position.where(F.col("current_fuel_percent").isNotNull()
                               & (F.col("current_fuel_percent") < F.lit(low_battery)))
-    cells = broadcast_if_small(hub_cells(stations, radius_m))
+    cells = hub_cells(stations, radius_m)
     return (snap_points(low, cells, "lat", "lon", "station_id", radius_m)
             .select("vehicle_id", "current_fuel_percent", "is_disabled", "lat", "lon",
                     "station_id"))
@@ -320,7 +320,7 @@ def new_hub_candidates(snapped: DataFrame, stations: DataFrame,
                   F.count_distinct("vehicle_id").alias("vehicles"),
                   F.avg("lat").alias("candidate_lat"), F.avg("lon").alias("candidate_lon"))
              .where(F.col("ride_ends") >= min_ends))
-    index = broadcast_if_small(hub_cells(stations, CANDIDATE_SEARCH_M))
+    index = hub_cells(stations, CANDIDATE_SEARCH_M)
     located = snap_points(cells, index, "candidate_lat", "candidate_lon", "nearest_hub_id",
                           CANDIDATE_SEARCH_M)
     hubs = stations.select(F.col("station_id").alias("nearest_hub_id"),

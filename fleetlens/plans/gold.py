@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import floor_hour
 from fleetlens.operators.pricing import plan_tiers, tier_charge
-from fleetlens.operators.spatial import SNAP_RADIUS_M, broadcast_if_small, hub_cells, snap_points
+from fleetlens.operators.spatial import SNAP_RADIUS_M, hub_cells, snap_points
 from fleetlens.plans.silver import TRIP_COLUMNS
 
 LOW_BATTERY = 0.2
@@ -71,7 +71,7 @@ def price_matched_rides(trip_plans: DataFrame, plans: DataFrame) -> DataFrame:
     All copies of a ride (one per matched plan) carry the ride's total: one
     unlock price plus the charges of all of its matched plans.
     """
-    prices = broadcast_if_small(plan_price_lists(plans), max_rows=100_000)
+    prices = plan_price_lists(plans)
     priced = trip_plans.join(prices, trip_plans["pricing_plan_id"] == prices["plan_id"], "left")
     d = F.col("duration_min")
     charge = F.aggregate(
@@ -136,7 +136,7 @@ def mart_fleet_health_hourly(snapshots: DataFrame, low_battery: float = LOW_BATT
 def snap_trip_ends(trips: DataFrame, stations: DataFrame,
                    radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """Add start_station_id and end_station_id: nearest hub strictly within the radius."""
-    cells = broadcast_if_small(hub_cells(stations, radius_m))
+    cells = hub_cells(stations, radius_m)
     started = snap_points(trips, cells, "start_lat", "start_lon", "start_station_id", radius_m)
     return snap_points(started, cells, "end_lat", "end_lon", "end_station_id", radius_m)
 

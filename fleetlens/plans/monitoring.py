@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import utc_hour_instant
 from fleetlens.functions.geo import cube_cell
 from fleetlens.operators.sequences import day_chunk, running_max_before, with_previous
-from fleetlens.operators.spatial import broadcast_if_small, hub_cells, within_any
+from fleetlens.operators.spatial import hub_cells, within_any
 
 POLL_GAP_S = 90
 """A gap between consecutive polls longer than this many seconds is a missed poll."""
@@ -96,7 +96,7 @@ def gps_outliers(vehicle_reports: DataFrame, stations: DataFrame,
     lat, lon = F.col("lat"), F.col("lon")
     missing = lat.isNull() | lon.isNull()
     null_island = (lat == F.lit(0.0)) & (lon == F.lit(0.0))
-    cells = broadcast_if_small(hub_cells(stations, far_m))
+    cells = hub_cells(stations, far_m)
     rows = vehicle_reports.select("poll_file", "bike_id", "last_reported", "lat", "lon")
     keyed = rows.withColumn("_cell", F.when(~missing & ~null_island, cube_cell("lat", "lon", far_m)))
     joined = keyed.join(cells.withColumnRenamed("cell", "_cell"), on="_cell", how="left")

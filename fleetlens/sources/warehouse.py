@@ -16,6 +16,7 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -73,6 +74,9 @@ class Warehouse:
               partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table with ``df`` and return the written table read back."""
         path = self.path(layer, name)
+        if partition_by:
+            # Rows of a partition meet in few tasks, so that few files are written; large ones are split.
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

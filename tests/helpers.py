@@ -6,12 +6,6 @@ import collections
 import datetime
 import math
 
-import duckdb
-
-LANDED = ("vehicle_reports", "station_status_polls", "station_info_polls", "plan_polls",
-          "vehicle_type_polls", "feed_files")
-
-
 def norm(value):
     """A hashable, engine-neutral form of a value; doubles rounded to 6 places."""
     if isinstance(value, float):
@@ -31,18 +25,8 @@ def bag(rows) -> collections.Counter:
     return collections.Counter(tuple(norm(v) for v in row) for row in rows)
 
 
-def duckdb_rows(root: str, sql: str):
-    """Run DuckDB SQL over the landed tables under ``root`` (UTC session)."""
-    con = duckdb.connect()
-    con.sql("set TimeZone = 'UTC'")
-    for table in LANDED:
-        con.sql(f"create view {table} as select * from read_parquet('{root}/{table}.parquet')")
-    return con.sql(sql).fetchall()
-
-
 def assert_same_rows(spark_rows, other_rows):
     left, right = bag(spark_rows), bag(other_rows)
     only_left = list((left - right).items())[:3]
     only_right = list((right - left).items())[:3]
     assert left == right, f"only in Spark: {only_left}; only in the other: {only_right}"
-

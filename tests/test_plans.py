@@ -9,13 +9,20 @@ import os
 import pytest
 
 from fleetlens import jobs
-from fleetlens.plans.duckdb_sql import QUERIES
 
-WRITING = {"bronze_vehicle_status", "bronze_station_status", "bronze_pricing_plans",
-           "dim_stations", "fct_vehicle_snapshots", "fct_station_snapshots", "fct_vehicle_trips",
-           "mart_trips_enriched", "mart_station_utilization_hourly", "mart_fleet_health_hourly",
-           "mart_station_od_flows_hourly", "ingest_bike_feed_files", "ingest_station_feed_files",
-           "feed_file_quarantine", "archive_polls", "dim_stations_from_feed_files"}
+READING = """
+build_all data_quality_checks driest_stations duplicate_poll_files fare_quote_table
+feed_freshness fleet_battery_trend fleet_size_hourly gps_outliers hub_net_flow_hourly
+hub_rebalancing_moves idle_vehicles implausible_fast_trips latest_utilization
+low_battery_vehicles_by_hub missing_polls new_hub_candidates od_top_flows_daily
+out_of_order_reports plan_price_history report_staleness_hourly revenue_by_hour
+revenue_by_hour_of_day revenue_by_plan_daily shared_vehicle_ids station_board station_by_name
+station_capacity_utilization station_empty_spells station_history station_history_scd2
+station_names station_turnover_daily trip_key_duplicates trip_summary
+unsnapped_trip_ends_hourly vehicle_battery_drain vehicle_daily_usage
+vehicle_density_grid_hourly vehicle_dwell_between_rides vehicle_last_position
+vehicle_trips_utc_clock vehicle_type_catalog
+""".split()
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
 
@@ -26,7 +33,7 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITING | {"new_hub_candidates"}))
+@pytest.mark.parametrize("name", READING)
 def test_no_python_udf_and_no_cross_join(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert not [word for word in FORBIDDEN if word in text]
@@ -58,3 +65,12 @@ def test_ride_reconstruction_shares_its_track_shuffle(spark, data_dir):
     assert "isFinalPlan=true" in text
     assert "ReusedExchange" in text
     assert text.count("Exchange hashpartitioning") <= 5
+
+
+def test_reports_over_built_tables_scan_only_the_mart(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    jobs.mart_trips_enriched(spark, root)
+    for report in (jobs.trip_summary, jobs.revenue_by_hour, jobs.revenue_by_hour_of_day):
+        text = plan_text(report(spark, root, built=True))
+        assert "mart_trips_enriched" in text and "vehicle_reports" not in text
+        assert report(spark, root, built=True).count() == report(spark, root).count()
