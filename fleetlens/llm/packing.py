@@ -21,11 +21,10 @@ from tokenizers import Tokenizer
 from fleetlens.llm import words
 from fleetlens.llm.shared import settled
 
-#: Words whose tokens a Python worker remembers; it then starts anew.
+#: Words whose tokens a task remembers; it then starts anew.
 REMEMBERED, SLOTS = 1_000_000, 1 << 21
 #: Sequences that are open at once, and pieces that one task packs on average.
 OPEN, PACKED = 100_000, 250_000
-_ENCODERS: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
@@ -113,10 +112,7 @@ def tokenised(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
     def run(batches):
         # Spark runs the tasks side by side; threads within one would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if tokenizer.value not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[tokenizer.value] = WordEncoder(tokenizer.value)
-        encoder = _ENCODERS[tokenizer.value]
+        encoder = WordEncoder(tokenizer.value)
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, end, found in words.chunks(words.texts_of(batch.column(1)), lower=False, cut_letters=True):

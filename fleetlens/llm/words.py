@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once: bounds memory at about 40 times this.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: Every ASCII character but letters and digits.
