@@ -202,7 +202,7 @@ def station_names(spark: SparkSession, root: str, built: bool = False) -> DataFr
     return reports.station_names(_tables(spark, root, built).dim_stations)
 
 
-def station_history(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+def station_history(spark: SparkSession, root: str, name: str | None = None, built: bool = False) -> DataFrame:
     """One hub's hourly history (default: the first hub name)."""
     p = _tables(spark, root, built)
     return reports.station_history(p.mart_station_utilization_hourly, p.dim_stations, name)
