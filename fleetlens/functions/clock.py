@@ -44,7 +44,12 @@ def epoch_to_local(epoch: str | Column, tz: str = LOCAL_TZ) -> Column:
     """
     if tz.upper() in ("UTC", "ETC/UTC", "Z"):
         return epoch_to_utc_wallclock(epoch)
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch)), tz)
+    return instant_to_local(F.timestamp_seconds(_col(epoch)), tz)
+
+
+def instant_to_local(ts: str | Column, tz: str = LOCAL_TZ) -> Column:
+    """An instant to the wall-clock time in ``tz`` without zone."""
+    shifted = F.from_utc_timestamp(_col(ts), tz)
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _ntz_epoch())
 
 

@@ -15,25 +15,29 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import analytics, forecast, monitoring, reports
+from fleetlens.plans import analytics, forecast, geofencing, monitoring, rentals, reports, silver
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
 from fleetlens.plans.build import built_table_catalog as _catalog
 from fleetlens.plans.ingest import (
     archive_rows,
     dim_stations_from_documents,
     feed_documents,
+    feed_schema_drift as _feed_schema_drift,
     ingest_station_documents,
     ingest_vehicle_documents,
+    landing_summary,
 )
 from fleetlens.plans.pipeline import FleetPipeline
 from fleetlens.plans.quality import check_rules, duplicate_keys, null_violations
 from fleetlens.sources.documents import (
+    document_entries,
     feed_files_from_json,
     landed_tables,
     quarantine,
     system_of,
 )
 from fleetlens.sources.landed import Landing
+from fleetlens.sources.schemas import FEED_DOCUMENTS
 from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root
 
 log = logging.getLogger(__name__)
@@ -208,6 +212,20 @@ def station_history(spark: SparkSession, root: str, name: str | None = None, bui
     return reports.station_history(p.mart_station_utilization_hourly, p.dim_stations, name)
 
 
+def register_built_tables(spark: SparkSession, root: str) -> None:
+    """Make the tables written by ``build_all`` known to ``spark.sql`` by their names."""
+    tables = BuiltTables(warehouse_for(spark, root))
+    for name in LAYERED_TABLES:
+        getattr(tables, name).createOrReplaceTempView(name)
+
+
+def daily_operations_report(spark: SparkSession, root: str) -> DataFrame:
+    """Key figures of each local day, from the marts that ``build_all`` wrote."""
+    built = _tables(spark, root, built=True)
+    return reports.daily_operations_report(built.mart_trips_enriched, built.mart_fleet_health_hourly,
+                                           built.mart_station_utilization_hourly, built.mart_station_od_flows_hourly)
+
+
 # -- feed monitoring --------------------------------------------------------
 
 def duplicate_poll_files(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +413,58 @@ def station_empty_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.station_empty_forecast(p.mart_station_utilization_hourly, p.dim_stations)
 
 
+def vehicle_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each vehicle was disabled, reserved or rentable."""
+    return analytics.vehicle_state_history(Landing(spark, root).vehicle_reports())
+
+
+def unmet_demand_by_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated rides each hub loses while it is empty."""
+    p = FleetPipeline(spark, root)
+    return analytics.unmet_demand_by_hub(p.mart_station_utilization_hourly,
+                                         analytics.hub_net_flow_hourly(p.snapped_trips))
+
+
+def hub_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles each hub claims against those located at it."""
+    p = FleetPipeline(spark, root)
+    return monitoring.hub_count_reconciliation(p.landing.vehicle_reports(), p.landing.station_status_polls(),
+                                               p.dim_stations)
+
+
+def ride_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The reported positions of every ride, their length and the ride's detour."""
+    return silver.ride_paths(FleetPipeline(spark, root).fct_vehicle_snapshots)
+
+
+def no_ride_zone_crossings(spark: SparkSession, root: str) -> DataFrame:
+    """Rides that passed through zones closed to riding."""
+    p = FleetPipeline(spark, root)
+    return geofencing.no_ride_zone_crossings(p.fct_vehicle_trips, p.landing.vehicle_reports(),
+                                             p.landing.geofencing_polls())
+
+
+def misparked_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles that stand where parking is forbidden, or off a hub where one is compulsory."""
+    p = FleetPipeline(spark, root)
+    return geofencing.misparked_vehicles(p.landing.vehicle_reports(), p.dim_stations, p.landing.geofencing_polls())
+
+
+def ride_reconstruction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, how well reconstructed rides agree with the operator's rental records.
+
+    Writes the matched pairs, rides without a rental and rentals without a ride.
+    """
+    p, warehouse = FleetPipeline(spark, root), warehouse_for(spark, root)
+    rides = warehouse.write(rentals.distinct_rides(p.mart_trips_enriched), "gold", "distinct_rides")
+    records = rentals.ended_rentals(p.landing.rental_records())
+    pairs = warehouse.write(rentals.matched_rentals(rides, records), "gold", "rides_with_rental")
+    alone = rides.join(pairs, [rides[c].eqNullSafe(pairs[c]) for c in ("vehicle_id", "departed_at")], "left_anti")
+    return rentals.reconstruction_accuracy(
+        pairs, warehouse.write(alone, "gold", "rides_without_rental"),
+        warehouse.write(records.join(pairs, "rental_id", "left_anti"), "gold", "rentals_without_ride"))
+
+
 # -- landed JSON documents --------------------------------------------------
 
 def _write_quarantine(spark: SparkSession, root: str, files: DataFrame, name: str) -> DataFrame:
@@ -456,3 +526,20 @@ def dim_stations_from_feed_files(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).write(dim_stations_from_documents(files), "silver",
                                             "dim_stations_from_feed_files")
 
+
+def land_all_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Write the entries of all six feeds as one typed table each; files and entries per feed.
+
+    Files that are not complete JSON are listed in a quarantine table. The raw files stay
+    as they are for jobs that read bodies. Tables are replaced, so a rerun adds nothing.
+    """
+    files, warehouse = Landing(spark, root).feed_files(), warehouse_for(spark, root)
+    for feed in FEED_DOCUMENTS:
+        warehouse.write(document_entries(feed_documents(files, feed), feed), "bronze", f"entries_{feed}")
+    _write_quarantine(spark, root, files, "feed_file_quarantine")
+    return landing_summary(files)
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that each feed's entries carried, and when."""
+    return _feed_schema_drift(Landing(spark, root).feed_files())

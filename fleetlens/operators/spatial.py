@@ -61,8 +61,3 @@ def snap_points(points: DataFrame, cells: DataFrame, lat: str, lon: str, out: st
             .withColumn(out, nearest_hub(F.col(lat), F.col(lon), F.col(f"_hubs_{out}"), radius_m))
             .drop(cell_col, f"_hubs_{out}"))
 
-
-def within_any(lat: Column, lon: Column, hubs: Column, radius_m: float) -> Column:
-    """True when any hub in ``hubs`` lies strictly within ``radius_m``."""
-    return F.exists(hubs, lambda h: haversine_m(lat, lon, h["latitude"], h["longitude"])
-                    < F.lit(float(radius_m)))

@@ -136,9 +136,27 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
                   "_offset"))
 
 
-def collapse_islands(islands: DataFrame, min_points: int = 2) -> DataFrame:
+def island_path() -> Column:
+    """Aggregate: the positions of an island's rows in the vehicle's order, those without one left out."""
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    rows = F.sort_array(F.collect_list(F.when(placed, F.struct("_chunk", "_pos", "lat", "lon"))))
+    return F.transform(rows, lambda r: F.struct(r["lat"].alias("lat"), r["lon"].alias("lon")))
+
+
+def path_length_m(path: Column) -> Column:
+    """Sum of the great-circle distances between successive points; 0.0 with fewer than two."""
+    later = F.slice(path, F.lit(2), F.greatest(F.size(path) - 1, F.lit(0)))
+    steps = F.zip_with(F.slice(path, F.lit(1), F.size(later)), later,
+                       lambda a, b: haversine_m(a["lat"], a["lon"], b["lat"], b["lon"]))
+    return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+
+
+def collapse_islands(islands: DataFrame, min_points: int = 2,
+                     extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per island with at least ``min_points`` rows: first/last time and position.
 
+    ``extra`` names further aggregates to keep.
+
     Each coordinate comes from the first (last) row of the island where that
     coordinate is not null, in the vehicle's order ``(_chunk, _pos)``.
     """
@@ -158,7 +176,8 @@ def collapse_islands(islands: DataFrame, min_points: int = 2) -> DataFrame:
                  first_non_null("lat").alias("start_lat"),
                  first_non_null("lon").alias("start_lon"),
                  last_non_null("lat").alias("end_lat"),
-                 last_non_null("lon").alias("end_lon"))
+                 last_non_null("lon").alias("end_lon"),
+                 *[column.alias(name) for name, column in (extra or {}).items()])
             .where(F.col("_points") >= min_points)
             .select(vehicle_from_key(F.col("_vk")).alias("vehicle_id"), "start_lat", "start_lon",
-                    "end_lat", "end_lon", "departed_at", "arrived_at"))
+                    "end_lat", "end_lon", "departed_at", "arrived_at", *(extra or {})))

@@ -7,7 +7,7 @@ Rebalancing (empty spells, net flows, turnover, fill ratios), fleet usage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import floor_hour, seconds_between
@@ -62,16 +62,22 @@ def station_empty_spells(bronze_station: DataFrame) -> DataFrame:
             .select("station_id", "spell_start", "spell_end", "reports"))
 
 
+def _both_ends(rides: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Two rows for each ride, its start and its end, in one pass over the rides."""
+    def end(hub: str, at: str, lat: str, lon: str, departs: bool) -> Column:
+        return F.struct(F.col(hub).alias("station_id"), F.col(at).alias("at"), F.col(lat).alias("lat"),
+                        F.col(lon).alias("lon"), F.lit(int(departs)).alias("_dep"),
+                        F.lit(int(not departs)).alias("_arr"))
+
+    ends = F.array(end("start_station_id", "departed_at", "start_lat", "start_lon", True),
+                   end("end_station_id", "arrived_at", "end_lat", "end_lon", False))
+    return rides.select(*(keep or []), F.explode(ends).alias("_end")).select(*(keep or []), "_end.*")
+
+
 def _trip_ends(snapped: DataFrame, by_date: bool) -> DataFrame:
-    bucket = (lambda c: F.col(c).cast("date")) if by_date else (lambda c: floor_hour(c))
-    name = "dt" if by_date else "hour"
-    starts = snapped.where(F.col("start_station_id").isNotNull()).select(
-        F.col("start_station_id").alias("station_id"), bucket("departed_at").alias(name),
-        F.lit(1).alias("_dep"), F.lit(0).alias("_arr"))
-    ends = snapped.where(F.col("end_station_id").isNotNull()).select(
-        F.col("end_station_id").alias("station_id"), bucket("arrived_at").alias(name),
-        F.lit(0).alias("_dep"), F.lit(1).alias("_arr"))
-    return starts.unionByName(ends)
+    bucket = F.col("at").cast("date").alias("dt") if by_date else floor_hour("at").alias("hour")
+    return (_both_ends(snapped).where(F.col("station_id").isNotNull())
+            .select("station_id", bucket, "_dep", "_arr"))
 
 
 def hub_net_flow_hourly(snapped: DataFrame) -> DataFrame:
@@ -292,34 +298,44 @@ CANDIDATE_SEARCH_M = 2_000.0
 """Radius within which the nearest existing hub of a candidate is reported."""
 
 
+def _around(cells: DataFrame) -> DataFrame:
+    """Every cell listed under itself (``own``) and under its eight neighbours."""
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    others = [c for c in cells.columns if c not in ("cell_lat", "cell_lon")]
+    return (cells.withColumn("_step", F.explode(steps))
+            .select((F.col("cell_lat") + F.col("_step.i")).alias("cell_lat"),
+                    (F.col("cell_lon") + F.col("_step.j")).alias("cell_lon"),
+                    ((F.col("_step.i") == 0) & (F.col("_step.j") == 0)).alias("own"), *others))
+
+
 def new_hub_candidates(snapped: DataFrame, stations: DataFrame,
                        min_ends: int = CANDIDATE_MIN_ENDS) -> DataFrame:
-    """Proposed hub sites: map cells dense with ride ends that no hub catches.
-
-    Ride starts and ends with a position but no hub within the snap radius are
-    binned on a fixed grid (a density clustering that needs no iteration);
-    cells with at least ``min_ends`` such ends are proposed, at the mean
-    position of their ends, with their departures, arrivals, distinct
-    vehicles, and the nearest existing hub within 2 km. Ordered by demand.
+    """Proposed hub sites: places dense with ride ends that no hub catches.
+
+    Ride starts and ends with a position but no hub within the snap radius are counted
+    on a fixed grid. A cell stands for itself and its eight neighbours, so a busy spot on
+    a cell border counts whole. It is proposed when these hold at least ``min_ends`` ends
+    and no neighbour stands for more; equal ones go to the busier, then the greater cell.
+    Returned are the mean position of the ends, departures, arrivals, distinct vehicles
+    (an estimate, exact for small numbers) and the nearest existing hub within 2 km.
+    Ordered by demand. Sites two cells apart may share ends.
     """
     lat_cells, lon_cells = CANDIDATE_CELLS_PER_DEGREE
-    starts = snapped.where(F.col("start_station_id").isNull() & F.col("start_lat").isNotNull()
-                           & F.col("start_lon").isNotNull()).select(
-        "vehicle_id", F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"),
-        F.lit(1).alias("_dep"), F.lit(0).alias("_arr"))
-    ends = snapped.where(F.col("end_station_id").isNull() & F.col("end_lat").isNotNull()
-                         & F.col("end_lon").isNotNull()).select(
-        "vehicle_id", F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon"),
-        F.lit(0).alias("_dep"), F.lit(1).alias("_arr"))
-    cells = (starts.unionByName(ends)
-             .groupBy(grid_cell("lat", lat_cells).alias("cell_lat"),
-                      grid_cell("lon", lon_cells).alias("cell_lon"))
-             .agg(F.count(F.lit(1)).alias("ride_ends"),
-                  F.sum("_dep").cast("bigint").alias("departures"),
-                  F.sum("_arr").cast("bigint").alias("arrivals"),
-                  F.count_distinct("vehicle_id").alias("vehicles"),
-                  F.avg("lat").alias("candidate_lat"), F.avg("lon").alias("candidate_lon"))
-             .where(F.col("ride_ends") >= min_ends))
+    stray = _both_ends(snapped, ["vehicle_id"]).where("station_id is null and lat is not null and lon is not null")
+    counted = (stray.groupBy(grid_cell("lat", lat_cells).alias("cell_lat"), grid_cell("lon", lon_cells).alias("cell_lon"))
+               .agg(F.count("*").alias("n"), F.sum("_dep").alias("dep"), F.sum("_arr").alias("arr"),
+                    F.sum("lat").alias("lat"), F.sum("lon").alias("lon"), F.hll_sketch_agg("vehicle_id").alias("ids")))
+    summed = (_around(counted).groupBy("cell_lat", "cell_lon")
+              .agg(F.sum("n").alias("ride_ends"), F.sum(F.when(F.col("own"), F.col("n"))).alias("n"),
+                   F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals"),
+                   F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("vehicles"),
+                   (F.sum("lat") / F.sum("n")).alias("candidate_lat"), (F.sum("lon") / F.sum("n")).alias("candidate_lon"))
+              .where((F.col("ride_ends") >= min_ends) & F.col("n").isNotNull())
+              .withColumn("rank", F.struct("ride_ends", "n", "cell_lat", "cell_lon")))
+    site = F.struct("rank", "ride_ends", "departures", "arrivals", "vehicles", "candidate_lat", "candidate_lon")
+    cells = (_around(summed).groupBy("cell_lat", "cell_lon")
+             .agg(F.max("rank").alias("best"), F.max(F.when(F.col("own"), site)).alias("site"))
+             .where("site.rank = best").select("cell_lat", "cell_lon", "site.*").drop("rank"))
     index = hub_cells(stations, CANDIDATE_SEARCH_M)
     located = snap_points(cells, index, "candidate_lat", "candidate_lon", "nearest_hub_id",
                           CANDIDATE_SEARCH_M)
@@ -422,3 +438,41 @@ def hub_rebalancing_moves(utilization: DataFrame, stations: DataFrame,
                              "spare_vehicles")
     return moves.join(spare_of, ["hour", "donor_station_id"], "left").select(
         "hour", "station_id", "empty_share", "donor_station_id", "spare_vehicles", "distance_m")
+
+
+def vehicle_state_history(vehicle_reports: DataFrame) -> DataFrame:
+    """Each vehicle's runs of one service state: disabled, reserved or rentable.
+
+    Equal reports of one instant count once. A run ends where the vehicle's next one
+    begins; the latest is open. Rows are ordered per vehicle and hour, so that an id
+    shared by many devices is never one task.
+    """
+    state = F.when(F.col("is_disabled"), "disabled").when(F.col("is_reserved"), "reserved").otherwise("rentable")
+    reports = (vehicle_reports.where("bike_id is not null and last_reported is not null "
+                                     "and is_disabled is not null and is_reserved is not null")
+               .select(F.col("bike_id").alias("vehicle_id"), "last_reported", state.alias("state")).distinct())
+    hour, order = F.floor(F.col("last_reported") / 3600), [F.col("last_reported"), F.col("state")]
+    changed = with_previous(reports, "vehicle_id", hour, order, ["state"]).withColumn(
+        "_new", (~F.col("_has_previous") | (F.col("state") != F.col("previous_state"))).cast("int"))
+    numbered = running_sum_before(changed, "vehicle_id", hour, order, F.col("_new"), "_earlier")
+    runs = (numbered.withColumn("_run", F.col("_earlier") + F.col("_new"))
+            .groupBy("vehicle_id", "_run", "state")
+            .agg(F.min("last_reported").alias("start"), F.count("*").alias("reports")))
+    # Read backwards, the run before each one is the vehicle's next.
+    closed = with_previous(runs, "vehicle_id", -F.floor(F.col("start") / 3600), [F.col("_run").desc()], ["start"])
+    return closed.select("vehicle_id", "state", F.timestamp_seconds("start").alias("valid_from"),
+                         F.timestamp_seconds("previous_start").alias("valid_to"), "reports")
+
+
+def unmet_demand_by_hub(utilization: DataFrame, net_flow: DataFrame) -> DataFrame:
+    """Rides each hub loses while empty: its departures per stocked hour times its empty hours.
+
+    Null for hubs that were always empty, since no rate is known; 0 for those that never were.
+    """
+    hours = (utilization.where("station_id is not null and hour is not null")
+             .join(net_flow.select("station_id", "hour", "departures"), ["station_id", "hour"], "left")
+             .groupBy("station_id")
+             .agg(F.count("*").alias("hours"), F.sum("empty_share").alias("empty_hours"),
+                  F.coalesce(F.sum("departures"), F.lit(0)).cast("bigint").alias("departures")))
+    lost = F.try_divide(F.col("departures").cast("double"), F.col("hours") - F.col("empty_hours")) * F.col("empty_hours")
+    return hours.withColumn("lost_rides", lost)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_hour_instant
-from fleetlens.functions.geo import cube_cell
+from fleetlens.functions.geo import cube_cell, haversine_m, neighbour_cells
 from fleetlens.operators.sequences import day_chunk, running_max_before, with_previous
-from fleetlens.operators.spatial import hub_cells, within_any
+from fleetlens.operators.spatial import SNAP_RADIUS_M, hub_cells, snap_points
 
 POLL_GAP_S = 90
 """A gap between consecutive polls longer than this many seconds is a missed poll."""
@@ -96,17 +96,23 @@ def gps_outliers(vehicle_reports: DataFrame, stations: DataFrame,
     lat, lon = F.col("lat"), F.col("lon")
     missing = lat.isNull() | lon.isNull()
     null_island = (lat == F.lit(0.0)) & (lon == F.lit(0.0))
-    cells = hub_cells(stations, far_m)
-    rows = vehicle_reports.select("poll_file", "bike_id", "last_reported", "lat", "lon")
-    keyed = rows.withColumn("_cell", F.when(~missing & ~null_island, cube_cell("lat", "lon", far_m)))
-    joined = keyed.join(cells.withColumnRenamed("cell", "_cell"), on="_cell", how="left")
-    near = F.coalesce(within_any(lat, lon, F.col("hubs"), far_m), F.lit(False))
-    reason = (F.when(missing, F.lit("missing"))
-              .when(null_island, F.lit("null_island"))
-              .when(~near, F.lit("far")))
-    return (joined.withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("poll_file", "bike_id", "last_reported", "lat", "lon", "reason"))
+    hubs = stations.where("latitude is not null and longitude is not null")
+    # Two points in a cube of half the distance are always nearer than that distance.
+    beside = hubs.select(cube_cell("latitude", "longitude", far_m / 2).alias("_cell")).distinct()
+    rows = vehicle_reports.select(
+        "poll_file", "bike_id", "last_reported", "lat", "lon",
+        F.when(missing, "missing").when(null_island, "null_island").alias("reason"))
+    rest = (rows.withColumn("_cell", F.when(F.col("reason").isNull(), cube_cell("lat", "lon", far_m / 2)))
+            .join(beside, "_cell", "left_anti").drop("_cell"))
+    listed = hubs.select("latitude", "longitude", F.explode(neighbour_cells("latitude", "longitude", far_m)).alias("_cell"))
+    near = (rest.where("reason is null").select("lat", "lon").distinct()
+            .withColumn("_cell", cube_cell("lat", "lon", far_m)).join(listed, "_cell")
+            .where(haversine_m("lat", "lon", "latitude", "longitude") < far_m)
+            .select("lat", "lon", F.lit(True).alias("_near")).distinct())
+    return (rest.join(near, ["lat", "lon"], "left")
+            .where(F.col("reason").isNotNull() | F.col("_near").isNull())
+            .select("poll_file", "bike_id", "last_reported", "lat", "lon",
+                    F.coalesce("reason", F.lit("far")).alias("reason")))
 
 
 def out_of_order_reports(vehicle_reports: DataFrame) -> DataFrame:
@@ -151,12 +157,14 @@ def implausible_fast_trips(enriched: DataFrame, max_kmh: float = FAST_TRIP_KMH)
 
 
 def _nested_freshness(polls: DataFrame, feed: str, array_field: str) -> DataFrame:
+    # The array's size is taken first, so that no array is shuffled.
+    polls = polls.select("system_id", "poll_file", "fetched_at",
+                         F.coalesce(F.size(f"data.{array_field}"), F.lit(0)).alias("_size"))
     documents = polls.dropDuplicates(["poll_file"])
     newest = polls.groupBy("system_id").agg(F.max("fetched_at").alias("last_fetched_at"))
     counts = (documents.groupBy("system_id")
               .agg(F.count(F.lit(1)).alias("documents"),
-                   F.sum(F.coalesce(F.size(f"data.{array_field}"), F.lit(0)))
-                   .cast("bigint").alias("entries")))
+                   F.sum("_size").cast("bigint").alias("entries")))
     return (newest.join(counts, on="system_id", how="inner")
             .select("system_id", F.lit(feed).alias("feed"), "last_fetched_at",
                     "documents", "entries"))
@@ -189,3 +197,30 @@ def fleet_size_hourly(vehicle_reports: DataFrame) -> DataFrame:
             .agg(F.count("bike_id").alias("vehicles_seen"),
                  F.count_if(known & F.col("_rentable")).alias("available_vehicles"),
                  F.count_if(known & F.col("_disabled")).alias("disabled_vehicles")))
+
+
+def hub_count_reconciliation(vehicle_reports: DataFrame, station_status_polls: DataFrame,
+                             stations: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
+    """Per hub and UTC hour: vehicles the hub claims against those located at it in the same poll.
+
+    Only polls present in both feeds and hubs of the current catalogue are compared.
+    """
+    poll = ["system_id", "fetched_at"]
+    free = vehicle_reports.where(F.col("bike_id").isNotNull() & ~F.col("is_disabled") & ~F.col("is_reserved"))
+    located = (snap_points(free.select(*poll, "bike_id", "lat", "lon"), hub_cells(stations, radius_m),
+                           "lat", "lon", "station_id", radius_m)
+               .where(F.col("station_id").isNotNull())
+               .groupBy(*poll, "station_id").agg(F.count_distinct("bike_id").alias("located")))
+    claimed = (station_status_polls
+               .select(*poll, "poll_file", F.transform("data.stations", lambda s: F.struct(
+                   s["station_id"].alias("station_id"), s["num_bikes_available"].alias("reported"))).alias("hubs"))
+               .dropDuplicates(["poll_file"])
+               .select(*poll, F.inline("hubs")).where(F.col("reported").isNotNull())
+               .join(stations.select("station_id"), "station_id", "left_semi")
+               .join(vehicle_reports.select(*poll).distinct(), poll, "left_semi")
+               .join(located, [*poll, "station_id"], "left")
+               .withColumn("located", F.coalesce("located", F.lit(0))))
+    return (claimed.groupBy("station_id", utc_hour_instant("fetched_at").alias("hour"))
+            .agg(F.count("*").alias("comparisons"), F.avg("reported").alias("avg_reported"),
+                 F.avg("located").alias("avg_located"),
+                 F.max(F.abs(F.col("reported") - F.col("located"))).alias("max_gap")))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import minute_boundaries
 from fleetlens.functions.geo import haversine_m
-from fleetlens.operators.tracks import collapse_islands, number_islands
+from fleetlens.operators.tracks import collapse_islands, island_path, number_islands, path_length_m
 
 JITTER_M = 15.0
 """Largest step, in metres, still read as GPS noise of a parked vehicle."""
@@ -103,3 +103,12 @@ def fct_vehicle_trips(snapshots: DataFrame, jitter_m: float = JITTER_M,
     rides = collapse_islands(in_service(islands))
     return plausible_trips(with_trip_metrics(rides), min_trip_m, min_speed_kmh) \
         .select(*TRIP_COLUMNS)
+
+
+def ride_paths(snapshots: DataFrame) -> DataFrame:
+    """Every ride with the positions it was reported at, their length, and the detour it took."""
+    islands = in_service(number_islands(distinct_observations(snapshots), JITTER_M))
+    rides = plausible_trips(with_trip_metrics(collapse_islands(islands, extra={"path": island_path()})))
+    length = path_length_m(F.col("path"))
+    return rides.select("vehicle_id", "departed_at", "arrived_at", F.size("path").cast("bigint").alias("points"),
+                        "path", length.alias("path_m"), "distance_m", (length / F.col("distance_m")).alias("detour"))

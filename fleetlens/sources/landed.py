@@ -8,6 +8,8 @@ The landing zone holds one Parquet table per feed:
 * ``plan_polls``            - ``system_pricing_plans`` documents
 * ``vehicle_type_polls``    - ``vehicle_types`` documents
 * ``feed_files``            - raw JSON bodies as the poller wrote them
+* ``rental_records``        - the operator's own bookings, one row per rental
+* ``geofencing_polls``      - ``geofencing_zones`` documents, hourly
 
 Readers only build scans; column pruning and filters reach the Parquet reader
 through Catalyst.
@@ -24,6 +26,8 @@ LANDED_TABLES = (
     "plan_polls",
     "vehicle_type_polls",
     "feed_files",
+    "rental_records",
+    "geofencing_polls",
 )
 
 
@@ -67,6 +71,12 @@ class Landing:
     def feed_files(self) -> DataFrame:
         return self.table("feed_files")
 
+    def rental_records(self) -> DataFrame:
+        return self.table("rental_records")
+
+    def geofencing_polls(self) -> DataFrame:
+        return self.table("geofencing_polls")
+
 
 def union_polls(*polls: DataFrame) -> DataFrame:
     """Bag union of poll tables matched by column name; missing columns become null.

@@ -1,33 +1,28 @@
-"""Empty-hub alerts from the station_status stream, with per-hub state.
-
-A hub raises an ``empty`` alert when a report shows no vehicle after a report
-with vehicles (or as its first report), and a ``recovered`` alert at the first
-report with vehicles after that. Reports are the distinct (hub, instant,
-availability) of the feed, so stale repeats in later polls change nothing.
-
-The per-hub state - the last report seen and whether the hub is empty - lives
-in the streaming state store (``applyInPandasWithState``), so each alert is
-emitted once, and the file sink with its checkpoint keeps a restart from
-repeating any. Reports are taken in time order within a micro-batch; a report
-older than one already processed for its hub cannot rewrite past alerts and
-is skipped.
+"""Empty-hub alerts kept current as station_status polls stream in, late reports included.
+
+A hub raises an ``empty`` alert at a report without vehicles that follows one with
+vehicles (or none), and a ``recovered`` alert at the next report with vehicles. Reports
+are the distinct (hub, instant, availability) of the feed, so stale repeats change nothing.
+
+An alert depends only on a report and the one before it. Each micro-batch therefore
+stores its distinct reports by day, and rewrites the *turns* of the days it touched: the
+reports that are a hub's first of the day or differ from the one before in being empty.
+Reading the alerts compares each turn with the hub's last one, across days. So a late
+report corrects earlier alerts, and a batch reads its own days only. Writes are keyed by
+day and batch id, so a batch that is run again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.clock import LOCAL_TZ
 from fleetlens.plans.bronze import bronze_station_status
 
-ALERT_SCHEMA = "station_id string, alert_epoch long, kind string"
-STATE_SCHEMA = "last_epoch long, last_bikes long, empty boolean"
+TURNS = "station_id string, epoch long, bikes long, _day string"
 
 
 def hub_reports(station_status_polls: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -39,45 +34,57 @@ def hub_reports(station_status_polls: DataFrame, tz: str = LOCAL_TZ) -> DataFram
                    & F.col("bikes").isNotNull()))
 
 
-def _alerts_for_hub(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    station_id = key[0]
-    reports = pd.concat(list(batches), ignore_index=True)
-    reports = reports.drop_duplicates(["epoch", "bikes"]).sort_values(["epoch", "bikes"])
-    if state.exists:
-        last_epoch, last_bikes, empty = state.get
-    else:
-        last_epoch, last_bikes, empty = None, None, False
-    out = []
-    for epoch, bikes in zip(reports["epoch"].tolist(), reports["bikes"].tolist()):
-        if last_epoch is not None and (epoch, bikes) <= (last_epoch, last_bikes):
-            continue
-        if bikes == 0 and not empty:
-            out.append((station_id, epoch, "empty"))
-            empty = True
-        elif bikes != 0 and empty:
-            out.append((station_id, epoch, "recovered"))
-            empty = False
-        last_epoch, last_bikes = epoch, bikes
-    if last_epoch is not None:
-        state.update((int(last_epoch), int(last_bikes), bool(empty)))
-    yield pd.DataFrame(out, columns=["station_id", "alert_epoch", "kind"])
-
-
-def empty_alerts(reports: DataFrame) -> DataFrame:
-    """Alerts (station_id, alert_at, kind) from a stream of hub reports."""
-    alerts = (reports.groupBy("station_id")
-              .applyInPandasWithState(_alerts_for_hub, ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    return alerts.select("station_id", F.timestamp_seconds("alert_epoch").alias("alert_at"),
-                         "kind")
-
-
-def start_empty_alerts(station_status_polls: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None, tz: str = LOCAL_TZ) -> StreamingQuery:
-    """Append alerts of the station_status stream to a Parquet table."""
-    return (empty_alerts(hub_reports(station_status_polls, tz))
-            .writeStream.format("parquet").outputMode("append")
+def _turns(reports: DataFrame, *within: str) -> DataFrame:
+    """Reports that are the first of their hub or differ from the one before in being empty."""
+    before = F.lag("bikes").over(Window.partitionBy("station_id", *within).orderBy("epoch", "bikes"))
+    return (reports.withColumn("_before", before)
+            .where(F.col("_before").isNull() | ((F.col("_before") == 0) != (F.col("bikes") == 0))))
+
+
+class EmptyAlerts:
+    """Keeps the alerts under ``root`` equal to those over all reports, batch by batch."""
+
+    def __init__(self, root: str, tz: str = LOCAL_TZ):
+        self.root = root.rstrip("/")
+        self.tz = tz
+
+    def _overwrite(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(f"{self.root}/{name}"))
+
+    def __call__(self, station_status_polls: DataFrame, batch_id: int) -> None:
+        spark = station_status_polls.sparkSession
+        # The letter keeps partition discovery from reading the day as a number.
+        day = F.concat(F.lit("d"), F.floor(F.col("epoch") / 86400))
+        reports = (hub_reports(station_status_polls, self.tz).distinct()
+                   .withColumn("_day", day).withColumn("_batch", F.lit(batch_id)).persist())
+        self._overwrite(reports, "reports", ["_day", "_batch"])
+        days = [r._day for r in reports.select("_day").distinct().collect()]
+        reports.unpersist()
+        if days:
+            store = f"{self.root}/reports"
+            stored = (spark.read.option("basePath", store).parquet(*[f"{store}/_day={d}" for d in days])
+                      .select("station_id", "epoch", "bikes", "_day").distinct())
+            self._overwrite(_turns(stored, "_day").drop("_before"), "turns", ["_day"])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current alerts: station_id, alert_at, kind. None before the first batch."""
+        try:
+            turns = spark.read.schema(TURNS).parquet(f"{self.root}/turns")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            turns = spark.createDataFrame([], TURNS)
+        empty = F.col("bikes") == 0
+        return (_turns(turns).where(empty | F.col("_before").isNotNull())
+                .select("station_id", F.timestamp_seconds("epoch").alias("alert_at"),
+                        F.when(empty, "empty").otherwise("recovered").alias("kind")))
+
+
+def start_empty_alerts(station_status_polls: DataFrame, alerts: EmptyAlerts, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Correct ``alerts`` with every micro-batch of the station_status stream."""
+    return (station_status_polls.writeStream.foreachBatch(alerts)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start(path))
+            .start())

@@ -54,8 +54,14 @@ _BEFORE_ALL = dt.datetime(1, 1, 1)
 _AFTER_ALL = dt.datetime(9999, 12, 31)
 
 
+_RIDES = ("vehicle_id string, start_lat double, start_lon double, end_lat double, end_lon double, "
+          "departed_at timestamp_ntz, arrived_at timestamp_ntz, duration_min long, distance_m double, "
+          "_vk string, _batch int")
+
+
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a partition meet in few tasks, so that few files are written; large ones are split.
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -83,14 +89,14 @@ class TripMerger:
                 return None
             raise
 
-    def _revisions(self, spark: SparkSession, before_batch: int | None = None
-                   ) -> DataFrame | None:
+    def _revisions(self, spark: SparkSession, before_batch: int | None = None,
+                   buckets: list[int] | None = None) -> DataFrame | None:
         """Revisions with the bounds later revisions of the same vehicle put on them."""
         revisions = self._read(spark, "revisions")
         if revisions is None:
             return None
         if before_batch is not None:
-            revisions = revisions.where(F.col("_batch") < before_batch)
+            revisions = revisions.where((F.col("_batch") < before_batch) & F.col("_bucket").isin(buckets))
         later = (Window.partitionBy("_vk").orderBy(F.col("_batch").desc())
                  .rowsBetween(Window.unboundedPreceding, -1))
         return (revisions
@@ -98,15 +104,16 @@ class TripMerger:
                 .withColumn("_upper_key", F.min("_cut").over(later))
                 .withColumn("_upper_time", F.min("_cut_time").over(later)))
 
-    def _current_starts(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
-        revisions = self._revisions(spark, before_batch)
+    def _current_starts(self, spark: SparkSession, before_batch: int,
+                        buckets: list[int]) -> DataFrame | None:
+        revisions = self._revisions(spark, before_batch, buckets)
         starts = self._read(spark, "starts")
         if revisions is None or starts is None:
             return None
         valid = (F.coalesce(F.col("_later_full"), F.lit(0)) == 0) & (
             F.col("_upper_key").isNull() | (F.col("_start") < F.col("_upper_key")))
-        return (starts.where(F.col("_batch") < before_batch)
-                .join(revisions, ["_vk", "_batch"], "inner").where(valid)
+        return (starts.where((F.col("_batch") < before_batch) & F.col("_bucket").isin(buckets))
+                .join(revisions, ["_bucket", "_vk", "_batch"], "inner").where(valid)
                 .select("_vk", "_start"))
 
     def __call__(self, reports: DataFrame, batch_id: int) -> None:
@@ -118,8 +125,13 @@ class TripMerger:
                  .persist())
         _overwrite(keyed, self._path("observations"), ["_bucket", "_batch"])
 
+        # Only the vehicle buckets this batch touched (a handful of keys) are read.
+        buckets = [r._bucket for r in keyed.select("_bucket").distinct().collect()]
+        if not buckets:
+            keyed.unpersist()
+            return
         earliest = keyed.groupBy("_bucket", "_vk").agg(F.min(order_key()).alias("_first_new"))
-        starts = self._current_starts(spark, batch_id)
+        starts = self._current_starts(spark, batch_id, buckets)
         if starts is None:
             cuts = earliest.withColumn("_cut", F.lit(None).cast(earliest.schema["_first_new"].dataType))
         else:
@@ -129,12 +141,6 @@ class TripMerger:
                          .alias("_cut")))
         cuts = cuts.select("_bucket", "_vk", "_cut").persist()
 
-        # Only the vehicle buckets this batch touched (a handful of keys) are read.
-        buckets = [r._bucket for r in cuts.select("_bucket").distinct().collect()]
-        if not buckets:
-            for frame in (cuts, keyed):
-                frame.unpersist()
-            return
         store = self._path("observations")
         stored = (spark.read.option("basePath", store)
                   .parquet(*[f"{store}/_bucket={b}" for b in buckets]))
@@ -148,27 +154,30 @@ class TripMerger:
                  .select(*TRIP_COLUMNS)
                  .withColumn("_vk", vehicle_key(F.col("vehicle_id")))
                  .withColumn("_batch", F.lit(batch_id)))
+        bucket = F.pmod(F.xxhash64("_vk"), F.lit(self.buckets)).alias("_bucket")
         island_starts = (islands.groupBy("_vk", "island")
                          .agg(F.min(order_key()).alias("_start"))
-                         .select("_vk", "_start", F.lit(batch_id).alias("_batch")))
+                         .select("_vk", "_start", bucket, F.lit(batch_id).alias("_batch")))
         cut_time = (F.when(F.col("_cut").isNull(), F.lit(_BEFORE_ALL).cast("timestamp_ntz"))
                     .when(F.col("_cut.measured_at").isNull(),
                           F.lit(_AFTER_ALL).cast("timestamp_ntz"))
                     .otherwise(F.col("_cut.measured_at")))
-        revision = cuts.select("_vk", "_cut", cut_time.alias("_cut_time"),
+        revision = cuts.select("_bucket", "_vk", "_cut", cut_time.alias("_cut_time"),
                                F.lit(batch_id).alias("_batch"))
         _overwrite(rides, self._path("rides"), ["_batch"])
-        _overwrite(island_starts, self._path("starts"), ["_batch"])
-        _overwrite(revision, self._path("revisions"), ["_batch"])
+        _overwrite(island_starts, self._path("starts"), ["_bucket", "_batch"])
+        _overwrite(revision, self._path("revisions"), ["_bucket", "_batch"])
         for frame in (islands, cuts, keyed):
             frame.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rides: each revision's rides before the next cut of their vehicle."""
         revisions = self._revisions(spark)
+        if revisions is None:
+            return spark.createDataFrame([], _RIDES).select(*TRIP_COLUMNS)
         valid = (F.coalesce(F.col("_later_full"), F.lit(0)) == 0) & (
             F.col("_upper_time").isNull() | (F.col("departed_at") < F.col("_upper_time")))
-        return (spark.read.parquet(self._path("rides"))
+        return (spark.read.schema(_RIDES).parquet(self._path("rides"))
                 .join(revisions.select("_vk", "_batch", "_later_full", "_upper_time"),
                       ["_vk", "_batch"], "inner")
                 .where(valid)

@@ -7,7 +7,7 @@ import json
 
 from fleetlens.plans.ingest import archive_rows
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.alerts import hub_reports, start_empty_alerts
+from fleetlens.streaming.alerts import EmptyAlerts, hub_reports, start_empty_alerts
 from fleetlens.streaming.ingest import start_document_ingestion, start_station_snapshot_stream
 
 FILES = "path string, feed string, fetched_at timestamp, body string"
@@ -76,15 +76,15 @@ def test_alert_stream_emits_each_transition_once(spark, tmp_path):
 
     def doc(p, bikes):
         return (f"f{p}", T, ([("h", True, True, True, bikes, None, 1792864000 + 60 * p)],))
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "alerts")
+    landing, kept = str(tmp_path / "landing"), EmptyAlerts(str(tmp_path / "alerts"))
     batches = [[doc(0, 2), doc(1, 0)], [doc(1, 0), doc(2, 0)], [doc(3, 4), doc(4, 0)]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/b{i}")
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", True).parquet(landing))
-        start_empty_alerts(stream, out, f"{tmp_path}/checkpoint", {"availableNow": True}) \
+        start_empty_alerts(stream, kept, f"{tmp_path}/checkpoint", {"availableNow": True}) \
             .awaitTermination()
-    alerts = sorted((r.kind, int(r.alert_at.timestamp())) for r in spark.read.parquet(out).collect())
+    alerts = sorted((r.kind, int(r.alert_at.timestamp())) for r in kept.read(spark).collect())
     assert alerts == [("empty", 1792864060), ("empty", 1792864240), ("recovered", 1792864180)]
     assert hub_reports(spark.createDataFrame(batches[0], schema)).count() == 2
 

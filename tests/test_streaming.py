@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from fleetlens.plans.bronze import bronze_station_status, bronze_vehicle_status
 from fleetlens.plans.gold import mart_fleet_health_hourly, mart_station_utilization_hourly
 from fleetlens.plans.silver import fct_station_snapshots, fct_vehicle_snapshots, fct_vehicle_trips
-from fleetlens.streaming.alerts import _alerts_for_hub
+from fleetlens.streaming.alerts import EmptyAlerts
 from fleetlens.streaming.marts import FleetHealthUpserts, UtilizationUpserts
 from fleetlens.streaming.trips import TripMerger
 from tests.helpers import assert_same_rows
@@ -76,36 +77,47 @@ def test_utilization_upserts_count_copies(spark, tmp_path):
     assert_same_rows(upserts.read(spark).collect(), full.collect())
 
 
-class _State:
-    """A stand-in for the streaming state handle, holding one tuple."""
+STATUS = ("poll_file string, fetched_at timestamp, data struct<stations: array<struct<"
+          "station_id: string, is_installed: boolean, is_renting: boolean, "
+          "is_returning: boolean, num_bikes_available: bigint, vehicle_types_available: "
+          "array<struct<vehicle_type_id: string, count: bigint>>, last_reported: bigint>>>")
 
-    def __init__(self):
-        self.value = None
 
-    @property
-    def exists(self):
-        return self.value is not None
+def status(hub, epoch, bikes):
+    at = dt.datetime.fromtimestamp(epoch, dt.timezone.utc)
+    return (f"f{epoch}", at, ([(hub, True, True, True, bikes, None, epoch)],))
 
-    @property
-    def get(self):
-        return self.value
 
-    def update(self, value):
-        self.value = value
+def test_a_late_report_splits_an_alerted_spell(spark, tmp_path):
+    day = 86400
+    alerts = EmptyAlerts(str(tmp_path / "alerts"))
+    assert alerts.read(spark).count() == 0
+    batches = [[status("h", T0, 3), status("h", T0 + 60, 0), status("h", T0 + day, 0)],
+               [status("h", T0 + 2 * day, 4), status("g", T0, 0)],
+               [status("h", T0 + 120, 2)]]  # late: the spell had ended, and began anew the next day
+    for i, rows in enumerate(batches):
+        alerts(spark.createDataFrame(rows, STATUS), i)
+    alerts(spark.createDataFrame(batches[1], STATUS), 1)  # run again after a restart
+    got = {(r.station_id, int(r.alert_at.timestamp()) - T0, r.kind) for r in alerts.read(spark).collect()}
+    assert got == {("h", 60, "empty"), ("h", 120, "recovered"), ("h", day, "empty"),
+                   ("h", 2 * day, "recovered"), ("g", 0, "empty")}
+    assert alerts.read(spark).count() == 5
 
 
-def test_alert_state_carries_across_batches():
-    import pandas as pd
-    state = _State()
-    first = list(_alerts_for_hub(("h",), iter([pd.DataFrame({"epoch": [1, 2, 2], "bikes": [3, 0, 0]})]),
-                                 state))[0]
-    second = list(_alerts_for_hub(("h",), iter([pd.DataFrame({"epoch": [2, 3, 4], "bikes": [0, 0, 5]})]),
-                                  state))[0]
-    assert first.values.tolist() == [["h", 2, "empty"]]
-    assert second.values.tolist() == [["h", 4, "recovered"]]
-    assert state.get == (4, 5, False)
+def test_no_rides_give_an_empty_table(spark, tmp_path):
+    merger = TripMerger(str(tmp_path / "none"))
+    assert merger.read(spark).count() == 0
+    merger(spark.createDataFrame([report("a", T0, 50.0)], REPORTS), 0)
+    assert merger.read(spark).count() == 0
 
 
+def test_a_batch_reads_only_its_own_buckets(spark, tmp_path):
+    merger = TripMerger(str(tmp_path / "buckets"))
+    merger(spark.createDataFrame([report(v, T0, 50.0) for v in "abcdefgh"], REPORTS), 0)
+    plan = merger._current_starts(spark, 1, [3])._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
+    assert len(scans) >= 2 and all(re.search(r"_bucket#\d+ = 3", scan) for scan in scans), plan
+
 
 def test_a_new_poll_revises_only_the_tail_of_a_track(spark, tmp_path):
     # Two rides separated by a stop, then one more poll arrives at the end.
