@@ -1,11 +1,15 @@
 """Near-duplicate vectors by product quantisation.
 
 Coarse centroids split the space into inverted lists. Of each vector, a list keeps the
-residual to its centroid as one code per subspace. A query looks into its nearest lists:
+residual to its centroid as one code per subspace. In each list that a query looks into,
 one table of distances per subspace gives its distance to every coded member. The length
 of what a code leaves out bounds the error, so no close member is ruled out there; the
 rest are compared by exact cosine.
 
+Two vectors of different lists lie on either side of the plane halfway between the two
+centroids. When they are linked, one of them is within half the link distance of that
+plane. Each vector looks into every list whose plane is so near, so no link is lost.
+
 The centroids are fitted on a bounded sample; every vector is indexed and is a query.
 """
 
@@ -61,28 +65,50 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _encode(model: Quantiser, probes: int):
+def _link_distance(least: float) -> float:
+    """The greatest distance of two unit vectors whose cosine is at least ``least``."""
+    return np.sqrt(2 - 2 * least) + 1e-9
+
+
+def _lists(rows: np.ndarray, coarse: np.ndarray, far: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(own list of each row, number of lists it looks into, those lists)."""
+    homes, counts, lists = [], [], []
+    square = (coarse**2).sum(1)
+    for a in range(0, len(rows), 1_024):
+        distance = square - 2 * rows[a : a + 1_024] @ coarse.T
+        home = distance.argmin(1)
+        apart = np.sqrt(np.maximum(square + square[home][:, None] - 2 * coarse[home] @ coarse.T, 0))
+        near = distance - distance.min(1, keepdims=True) <= far * apart + 1e-6
+        homes.append(home)
+        counts.append(near.sum(1))
+        lists.append(np.nonzero(near)[1])
+    return np.concatenate(homes), np.concatenate(counts), np.concatenate(lists)
+
+
+def _encode(model: Quantiser, least: float):
+    far = _link_distance(least)
+
     def run(batches):
         for batch in batches:
             if not len(batch):
                 continue
             rows = _unit(batch.column(3))
-            lists = _nearest(rows, model.coarse, probes)
-            rest = rows - model.coarse[lists[:, 0]]
+            home, counts, lists = _lists(rows, model.coarse, far)
+            rest = rows - model.coarse[home]
             parts = list(zip(model.fine, model.cuts, model.cuts[1:]))
             codes = np.stack([_nearest(rest[:, a:b], fine, 1)[:, 0] for fine, a, b in parts], axis=1).astype(np.uint8)
             left = np.sqrt(sum(((rest[:, a:b] - fine[codes[:, s]]) ** 2).sum(1) for s, (fine, a, b) in enumerate(parts)))
-            offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * lists.shape[1])
+            offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(lists.ravel().astype(np.int32))),
+                [*batch.columns, pa.array(home.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(lists.astype(np.int32))),
                  pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(left)],
-                names=["id", "label", "copies", "vector", "lists", "codes", "left"])
+                names=["id", "label", "copies", "vector", "home", "lists", "codes", "left"])
     return run
 
 
 def _compare(model: Quantiser, least: float):
     """Rows (id, links, low): vectors linked with ``id`` here, and the smallest id it reaches through them."""
-    far = np.sqrt(2 - 2 * least) + 1e-9
+    far = _link_distance(least)
 
     def run(table: pa.Table) -> pa.Table:
         member = table["member"].to_numpy(zero_copy_only=False)
@@ -95,9 +121,12 @@ def _compare(model: Quantiser, least: float):
         codes = np.frombuffer(b"".join(inside["codes"].to_pylist()), np.uint8).reshape(len(ids), -1)
         reach = far + inside["left"].to_numpy()
         weight, weight_of_asker = inside["copies"].to_numpy(), asking["copies"].to_numpy()
-        # A member whose own lists hold the query's finds the link itself.
-        lists = inside["lists"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        home = asking["lists"].combine_chunks().flatten().to_numpy().reshape(len(askers), -1)[:, 0]
+        # A member that looks into the query's own list finds the link itself.
+        lists = inside["lists"].combine_chunks()
+        looks = np.zeros((len(ids), len(model.coarse)), bool)
+        looks[np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = True
+        home = asking["home"].to_numpy()
+        every, place = np.unique(np.concatenate([askers, ids]), return_inverse=True)
         found, back = np.zeros(len(askers), np.int64), np.zeros(len(ids), np.int64)
         pairs = []
         for a in range(0, len(askers), 256):
@@ -114,19 +143,20 @@ def _compare(model: Quantiser, least: float):
             linked &= askers[a : a + 256, None] != ids
             found[a : a + 256] = linked @ weight
             q, m = np.nonzero(linked)
-            alone = ~(lists[m] == home[a + q][:, None]).any(1)
+            alone = ~looks[m, home[a + q]]
             np.add.at(back, m[alone], weight_of_asker[a + q[alone]])
-            pairs.append(np.stack([a + q, m]))
-        q, m = np.concatenate(pairs, axis=1)
-        every, place = np.unique(np.concatenate([askers, ids]), return_inverse=True)
-        low = every[reached(len(every), place[q], place[len(askers) + m])]
+            # Of many links, those to the first vector reached join the same ones.
+            first = reached(len(every), place[a + q], place[len(askers) + m])
+            some = np.flatnonzero(first < np.arange(len(every)))
+            pairs.append(np.stack([some, first[some]]))
+        low = every[reached(len(every), *np.concatenate(pairs, axis=1))]
         links = np.bincount(place, np.concatenate([found, back]), len(every)).astype(np.int64)
         some = links + (low < every) > 0
         return pa.table({"id": every[some], "links": links[some], "low": low[some]})
     return run
 
 
-def vector_links(vectors: DataFrame, least: float = 0.93, probes: int = 8, sample: int = 20_000,
+def vector_links(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
                  id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """(id, n_links, component_id) for every vector.
 
@@ -148,10 +178,10 @@ def vector_links(vectors: DataFrame, least: float = 0.93, probes: int = 8, sampl
     model = fit_quantiser(_unit(drawn), lists)
 
     coded = settled(classes.select("id", "label", "copies", "vector").mapInArrow(
-        _encode(model, probes), "id long, label string, copies long, vector array<double>, lists array<int>, codes binary, left double"))
+        _encode(model, least), "id long, label string, copies long, vector array<double>, home int, lists array<int>, codes binary, left double"))
     asked = coded.withColumn("list", F.explode("lists"))
     blocks = (asked.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers"),
-                                                 F.ceil(F.count_if(F.col("list") == F.col("lists")[0]) / BLOCK).cast("int").alias("members"))
+                                                 F.ceil(F.count_if(F.col("list") == F.col("home")) / BLOCK).cast("int").alias("members"))
               .where("members > 0"))
 
     def block(of: str):
@@ -161,8 +191,8 @@ def vector_links(vectors: DataFrame, least: float = 0.93, probes: int = 8, sampl
         return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
 
     asked = asked.join(blocks, ["label", "list"])
-    queries = asked.withColumns({"member": F.lit(False), "q": block("askers")}).withColumn("m", others("members"))
-    members = (asked.where(F.col("list") == F.col("lists")[0]).withColumns({"member": F.lit(True), "m": block("members")}).withColumn("q", others("askers")))
+    queries = asked.withColumns({"lists": F.lit(None).cast("array<int>"), "member": F.lit(False), "q": block("askers")}).withColumn("m", others("members"))
+    members = (asked.where(F.col("list") == F.col("home")).withColumns({"member": F.lit(True), "m": block("members")}).withColumn("q", others("askers")))
     found = settled(queries.unionByName(members).groupBy("label", "list", "q", "m").applyInArrow(_compare(model, least), "id long, links long, low long"))
 
     reachable = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))

@@ -54,6 +54,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in [*range(900, 905), 950])
 
 
+def test_no_vector_link_is_lost_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PER_LIST", 40)
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(2_400, 16))
+    rows[:800] = rows[0] + random.normal(size=(800, 16)) * 0.2
+    rows[800:1_600] = rows[1_600:] + random.normal(size=(800, 16)) * 0.2
+    got = vector_links.vector_links(spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(rows)], "vec_id long, embedding array<double>, label int"))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    assert [r["n_links"] for r in got.orderBy("id").collect()] == (linked.sum(1) - 1).tolist()
+
+
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><header class=masthead><a href=/>Site</a></header>
 <nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice">We use cookies</div>
 <main><h1>A &amp; B</h1><p>First  line<br>goes <b>on</b>.<p>Second one.<script>var x = "</p>";</script></main>
