@@ -35,6 +35,8 @@ EXTRA = 0.3
 #: Shingles that one fragment counts, and that one block compares, on average.
 FRAGMENT_ENTRIES = 2_000_000
 BLOCK_ENTRIES = 1_000_000
+#: Sets in one block, on average: two blocks that meet have a table of all their pairs.
+BLOCK_MEMBERS = 2_000
 #: Cells of one fragment's membership table in a block.
 CELLS = 8_000_000
 
@@ -142,7 +144,7 @@ def _full_sets(n: int):
 
 def _overlaps(owner: np.ndarray, shingles: np.ndarray, m: int) -> np.ndarray:
     """Common shingles of each pair among ``m`` sets: counted by fragment of the order, then summed."""
-    total = np.zeros((m, m), np.float64)
+    total = np.zeros((m, m), np.int32)
     order = np.argsort(shingles, kind="stable")
     owner, shingles = owner[order], shingles[order]
     new = np.append(True, shingles[1:] != shingles[:-1])
@@ -154,7 +156,7 @@ def _overlaps(owner: np.ndarray, shingles: np.ndarray, m: int) -> np.ndarray:
         a, b = np.searchsorted(column, [low, low + width])
         part = np.zeros((m, int(column[b - 1]) - low + 1), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
-        total += part @ part.T
+        np.add(total, part @ part.T, out=total, casting="unsafe")
     return total
 
 
@@ -165,8 +167,12 @@ def _links(percent: int):
         table, n = table.take(pa.array(first)), n[first]
         shingles = table["shingles"].combine_chunks()
         overlap = _overlaps(np.repeat(np.arange(len(ids)), n), shingles.flatten().to_numpy(), len(ids))
-        linked = 100 * overlap >= percent * (n[:, None] + n[None, :] - overlap)
-        low = reached(len(ids), *np.nonzero(linked))
+        low = np.arange(len(ids))
+        for a in range(0, len(ids), 256):
+            common = overlap[a : a + 256].astype(np.int64)
+            one, other = np.nonzero(100 * common >= percent * (n[a : a + 256, None] + n - common))
+            # The links found so far are kept as one link from each set to the first it reaches.
+            low = reached(len(ids), np.append(np.arange(len(ids)), a + one), np.append(low, other))
         found = np.flatnonzero(low < np.arange(len(ids)))
         return pa.table({"a": ids[found], "b": ids[low[found]]})
     return run
@@ -220,10 +226,15 @@ def _class_links(sets: DataFrame, differ: float, percent: int) -> DataFrame:
     typical = (rarest.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("low"), F.count("*").alias("sets"))
                .where("sets > 1").select("shingle", F.col("low.id").alias("meet")))
     members = settled(rarest.join(typical, "shingle").select("meet", "id", "n").distinct())
-    sizes = members.groupBy("meet").agg(F.ceil(F.sum("n") / BLOCK_ENTRIES).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    return _dealt(members).join(sets, "id").groupBy("meet", "i", "j").applyInArrow(_links(percent), "a long, b long")
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """(id, meet, i, j): the ``members`` (meet, id, n) of each group in blocks of bounded size, for every two blocks i, j."""
+    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_ENTRIES, F.count("*") / BLOCK_MEMBERS)).cast("int")
+    sizes = members.groupBy("meet").agg(blocks.alias("blocks"), F.count("*").alias("members")).where("members > 1")
     # Every two blocks of a group meet once; a group of one block meets itself.
-    dealt = (members.join(sizes, "meet")
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "meet", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    return dealt.join(sets, "id").groupBy("meet", "i", "j").applyInArrow(_links(percent), "a long, b long")
+    return (members.join(sizes, "meet")
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", "meet", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,6 +60,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == components(len(texts), links)
 
 
+def test_blocks_of_many_short_near_copies_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_links", lambda percent: lambda table: pa.table({"a": [0], "b": [table.num_rows]}))
+    sets = spark.range(9_000).select("id", F.lit(10).cast("long").alias("n"), F.array(*[F.lit(k).cast("long") for k in range(9)], F.col("id") + 100).alias("shingles"))
+    joined = [r["b"] for r in shingle_join._class_links(sets, 0.2, 80).collect()]
+    assert len(joined) >= 10 and max(joined) < 4_500
+
+
+def test_near_duplicates_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_MEMBERS", 7)
+    test_near_duplicates_equal_all_pairs(spark)
+
+
 def test_packing_keeps_every_token(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(file)
