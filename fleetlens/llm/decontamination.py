@@ -3,7 +3,7 @@
 A seed is a fixed mask over a run of words: only the words under its ones are hashed,
 so a passage is still hit when words under the zeros were replaced. Benchmark texts are
 indexed once by every mask and sent to the executors in blocks of bounded size. Each hit
-fixes how a document and a benchmark text line up; they are then compared word by word.
+fixes how its document and a benchmark text line up; they are then compared word by word.
 """
 
 from __future__ import annotations
@@ -54,31 +54,35 @@ class Index:
 
     def hits(self, found: words.Words) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, benchmark text, first word, words, words that agree) for the passages in some texts."""
-        lined_up = set()
+        owners = found.owners()
+        lined_up = [np.zeros((0, 3), np.int64)]
         for mask, (keys, text, place) in zip(self.masks, self.seeds):
             known = np.zeros(1 << 20, bool)
             known[keys >> np.uint64(44)] = True
             here = _masked(found.hashes, mask)
             at = np.flatnonzero(known[here >> np.uint64(44)])
+            # A run of words over the end of a document belongs to none.
+            at = at[owners[at] == owners[at + len(mask) - 1]]
             low, high = np.searchsorted(keys, here[at], "left"), np.searchsorted(keys, here[at], "right")
-            for p, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                lined_up.update((int(text[k]), p - int(place[k])) for k in range(a, b))
+            many = high - low
+            seed = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+            at = np.repeat(at, many)
+            lined_up.append(np.stack([owners[at], text[seed], at - place[seed]], axis=1))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, shift in lined_up:
+        for owner, text, shift in np.unique(np.concatenate(lined_up), axis=0).tolist():
             passage = self.texts[text]
-            for owner in np.unique(np.searchsorted(found.first, [max(shift, 0), min(shift + len(passage), len(found.hashes)) - 1], "right") - 1):
-                low, high = max(shift, found.first[owner]), min(shift + len(passage), found.first[owner + 1])
-                same = found.hashes[low:high] == passage[low - shift : high - shift]
-                need = min(PASSAGE, len(passage))
-                if len(same) < need:
-                    continue
-                run = np.convolve(same, np.ones(need, np.int64), "valid")
-                good = np.flatnonzero(run >= need - (REPLACED if need >= SPAN else 0))
-                if len(good):
-                    a, b = int(good[0]), int(good[-1]) + need
-                    hit = (int(low - found.first[owner]) + a, b - a, int(same[a:b].sum()))
-                    key = (int(owner), text)
-                    best[key] = max(best.get(key, hit), hit, key=lambda h: (h[2], -h[0]))
+            low, high = max(shift, found.first[owner]), min(shift + len(passage), found.first[owner + 1])
+            same = found.hashes[low:high] == passage[low - shift : high - shift]
+            need = min(PASSAGE, len(passage))
+            if len(same) < need:
+                continue
+            run = np.convolve(same, np.ones(need, np.int64), "valid")
+            good = np.flatnonzero(run >= need - (REPLACED if need >= SPAN else 0))
+            if len(good):
+                a, b = int(good[0]), int(good[-1]) + need
+                hit = (int(low - found.first[owner]) + a, b - a, int(same[a:b].sum()))
+                key = (owner, text)
+                best[key] = max(best.get(key, hit), hit, key=lambda h: (h[2], -h[0]))
         for (owner, text), hit in sorted(best.items()):
             yield owner, self.ids[text], *hit
 

@@ -117,6 +117,14 @@ def test_benchmark_texts_are_found_with_words_replaced(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == list(range(3, len(texts)))
 
 
+def test_an_excerpt_between_two_others_is_found(spark):
+    item = prose(11, 59)
+    texts = [" ".join([*prose(12, 45), *item[:15]]), " ".join(item[15:45]), " ".join([*item[45:], *prose(13, 66)])]
+    docs, benchmark = frame(spark, texts).coalesce(1), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = decontamination.passages(docs, benchmark).collect()
+    assert sorted((r["id"], r["first_word"], r["n_words"]) for r in found) == [(0, 45, 15), (1, 0, 30), (2, 0, 14)]
+
+
 #: Made-up credentials in every form that is searched, and strings that only look alike.
 SECRET_TEXTS = ['Password = "abc123def" x', "token:abc secret=token:abcdefgh", "AKIA" + "A1" * 9, "AKIA" + "A1" * 7, "é" + "0af9" * 8, "0af9" * 5,
                 "api_key=a.b/c+d=", "xK9fQ2mZ7pL4vT8wR1nB3c", "3f2b8a10-11aa-22bb-33cc-0123456789ab", "2024-01-01T00:00:00+00:00", "no-secret-in-this-long-name-here"]
