@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import words
 
-MASKS = ("1101100101", "1010011011", "1110010011")
-SPAN = 10
 #: Words of a benchmark text that have to line up with a document, and how many may differ.
 PASSAGE, REPLACED = 13, 3
+#: Words of the shortest text that is found with words replaced.
+SPAN = 10
+#: Masks by the words of the shortest passage they are for. Wherever 3 of its words are
+#: replaced, one of the masks fits between them.
+MASKS = {
+    PASSAGE: ("11010111", "11100001011", "1111011", "1101000111", "110110000011"),
+    SPAN: ("110111", "1111001", "11001011", "10100111", "1101000011", "111011", "1001010101", "1100001011"),
+}
 #: Words of benchmark texts sent to the executors at once.
 BLOCK_WORDS = 500_000
 
@@ -41,11 +47,14 @@ class Index:
 
     def __init__(self, ids: list[int], texts: list[np.ndarray]):
         self.ids, self.texts = ids, texts
-        # A text shorter than a mask is looked for as a whole.
-        self.masks = sorted({*MASKS, *("1" * len(t) for t in texts if 0 < len(t) < SPAN)})
-        self.seeds = []
-        for mask in self.masks:
-            found = [(i, _masked(t, mask)) for i, t in enumerate(texts) if (len(t) >= SPAN) == (mask in MASKS) and (mask in MASKS or len(t) == len(mask))]
+        by_mask: dict[str, list[int]] = {}
+        for i, t in enumerate(texts):
+            # A text that allows no replaced word is looked for as a whole.
+            for mask in MASKS[PASSAGE] if len(t) >= PASSAGE else MASKS[SPAN] if len(t) >= SPAN else ["1" * len(t)] if len(t) else []:
+                by_mask.setdefault(mask, []).append(i)
+        self.masks, self.seeds = list(by_mask), []
+        for mask, members in by_mask.items():
+            found = [(i, _masked(texts[i], mask)) for i in members]
             keys = np.concatenate([k for _, k in found] or [np.zeros(0, np.uint64)])
             text = np.concatenate([np.full(len(k), i) for i, k in found] or [np.zeros(0, np.int64)])
             place = np.concatenate([np.arange(len(k)) for _, k in found] or [np.zeros(0, np.int64)])

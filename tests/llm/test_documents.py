@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import decontamination, jobs, language_model, packing, resampling, secrets, shingle_join, toxicity
+from fleetlens.llm import decontamination, jobs, language_model, packing, resampling, secrets, shingle_join, toxicity, words
 
 SCHEMA = "doc_id long, text string, id long, n_chars long"
 ODD = [None, "", " \n\t", "one", "One", "a b c d", "a b c d", "é ñ   ü", "x " * 30_000, "\x00 \\ \" ' &lt;"]
@@ -125,6 +126,18 @@ def test_an_excerpt_between_two_others_is_found(spark):
     assert sorted((r["id"], r["first_word"], r["n_words"]) for r in found) == [(0, 45, 15), (1, 0, 30), (2, 0, 14)]
 
 
+@pytest.mark.parametrize("n", [10, 11, 12, 13])
+def test_three_replaced_words_are_found_at_every_place(n):
+    item, around = prose(14, n), prose(15, 20)
+    texts = [" ".join([*around, *("other" if k in at else w for k, w in enumerate(item)), *around]) for at in combinations(range(n), 3)]
+
+    def hashed(rows):
+        return next(words.chunks(words.texts_of(pa.array(rows))))[2]
+
+    index = decontamination.Index([5], [hashed([" ".join(item)]).hashes])
+    assert list(index.hits(hashed(texts))) == [(i, 5, 20, n, n - 3) for i in range(len(texts))]
+
+
 #: Made-up credentials in every form that is searched, and strings that only look alike.
 SECRET_TEXTS = ['Password = "abc123def" x', "token:abc secret=token:abcdefgh", "AKIA" + "A1" * 9, "AKIA" + "A1" * 7, "é" + "0af9" * 8, "0af9" * 5,
                 "api_key=a.b/c+d=", "xK9fQ2mZ7pL4vT8wR1nB3c", "3f2b8a10-11aa-22bb-33cc-0123456789ab", "2024-01-01T00:00:00+00:00", "no-secret-in-this-long-name-here"]
