@@ -16,7 +16,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = "script|style|template|svg|math|iframe|object|noembed|noframes|select|textarea|title|head"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?:{UNSEEN.removesuffix('|head')})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?:{UNSEEN})\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(?:svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    rf"|<(?:{UNSEEN.removesuffix('|head')})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?:{UNSEEN})\s*>|$)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role|aria-label|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)

@@ -86,6 +86,11 @@ def test_main_text_of_a_page(spark, model):
     assert page_text.main_texts(pages.limit(0), model).count() == 0
 
 
+def test_text_after_an_empty_drawing_is_kept():
+    page = '<p>one</p><svg class="i"/><p>two</p><math /><p>three</p><svg a="/>"><text>no</text></svg><p>four</p>'
+    assert [b.text for b in blocks(page)] == ["one", "two", "three", "four"]
+
+
 def test_articles_of_given_pages(spark, data_dir, model):
     pages = [r["html"] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("html").collect()]
     found = [blocks(p) for p in pages]
