@@ -21,8 +21,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return resampling.select(docs, model)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id; rows without one stay."""
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    # Written, so that every later read sees the same row of each id.
+    first = written(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row for each doc_id, and the first document of each group of near duplicates."""
+    docs = _one_row_per_id(docs)
     others = shingle_join.near_duplicate_classes(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
     return docs.join(written(others), "doc_id", "left_anti").select(*docs.columns)
 
