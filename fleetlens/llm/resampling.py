@@ -11,6 +11,7 @@ The n-grams are runs of four bytes, and a mark for a word that repeats the one b
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     hash, give the target model and the level below; all documents give the raw model.
     ``keep`` is the size of the sample to draw. By default it is the number of documents
     whose weight is above the level that tells labelled good from bad ones best.
-    Null texts count as empty, and weigh 0. Ids are unique integers.
+    Null texts count as empty, and weigh 0. Ids are unique integers; rows without an id
+    are not learned from.
     """
     labelled = (labels.toDF("id", "good").where("id is not null and good is not null")
                 .orderBy(F.xxhash64("id"), "id").limit(sample))
@@ -139,8 +141,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     scored = settled(texts.select("id", "text", "good").mapInArrow(_score(model), "id long, good boolean, log_weight double, key double"))
     if keep is None:
         keep = scored.where(F.col("log_weight") >= F.lit(_level(scored))).count()
-    keep = min(keep, scored.count())
-    last = _last_place(scored, keep) if keep else (np.inf, 0)
+    every = scored.count()
+    keep = min(keep, every)
+    last = _last_place(scored, keep) if keep else (np.inf if every else -np.inf, 0)
     return Resampler(model.ratios, seed, last), scored
 
 
@@ -155,13 +158,19 @@ def sampled(scored: DataFrame, model: Resampler) -> DataFrame:
 
 
 def select(docs: DataFrame, model: Resampler, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that are drawn, with all their columns; weighed anew, so no text is shuffled."""
+    """The documents that are drawn, with all their columns; weighed anew, so no text is shuffled.
+
+    Documents without an id are drawn alike, with noise that depends on their text.
+    """
     at_id, at_text = docs.columns.index(id_column), docs.columns.index(text_column)
 
     def run(batches):
         for batch in batches:
-            ids = batch.column(at_id).cast(pa.int64()).to_numpy()
-            keys = _keys(ids, _weights(words.texts_of(batch.column(at_text)), model.ratios), model.seed)
+            column, texts = batch.column(at_id).cast(pa.int64()), words.texts_of(batch.column(at_text))
+            ids = column.fill_null(0).to_numpy().copy()
+            for i in np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)):
+                ids[i] = int.from_bytes(blake2b(texts[i].as_buffer(), digest_size=8).digest(), "little", signed=True)
+            keys = _keys(ids, _weights(texts, model.ratios), model.seed)
             yield batch.filter(pa.array(_kept(keys, ids, model.last)))
 
-    return docs.where(F.col(id_column).isNotNull()).mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

@@ -176,6 +176,15 @@ def test_resampling_keeps_good_texts(spark):
     assert scored.count() == len(ODD)
 
 
+def test_resampling_judges_documents_without_an_id(spark):
+    good = [" ".join(prose(s, 60)) for s in range(60)]
+    bad = [" ".join(w + "$$$" for w in prose(s, 60)) for s in range(200, 230)]
+    model, _ = resampling.fit(frame(spark, [*good, *bad]), spark.createDataFrame([(i, i < 60) for i in range(90)], "doc_id long, good boolean"))
+    without = spark.createDataFrame([(None, t, 7, None) for t in [*good, *bad]], SCHEMA)
+    kept = {r["text"] for r in resampling.select(without, model).collect()}
+    assert len(kept) >= 50 and kept <= set(good)
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = [" ".join([*prose(s, 30), *["vile", "foul"][: 1 + s % 2] * (s % 3 == 0), *prose(s + 999, 10)]) for s in range(600)]
     docs = frame(spark, [*texts, *ODD])
