@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, language_model, packing, page_text, resampling, secrets, shingle_join, toxicity, vector_links
+from fleetlens.llm import decontamination, language_model, packing, page_text, resampling, secrets, shingle_join, text_sort, toxicity, vector_links
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -95,3 +95,10 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = _read(spark, root, "pages")
     texts = page_text.main_texts(pages.select(F.struct("page_id", "url").alias("page"), "html"), id_column="page")
     return texts.select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the last document of the same text, and that text's digest."""
+    docs = _read(spark, root, "documents").withColumn("text_sha256", F.sha2(text_sort.normalised(F.col("text")), 256))
+    found = text_sort.exact_copies(docs, columns=["doc_id", "text_sha256"], keep="largest")
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
