@@ -8,7 +8,6 @@ Prefixes that go on past the end of a range are added up afterwards: a few for e
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.shared import settled, written
+from fleetlens.llm.shared import joined_digests, settled, written
 
 #: Turns that one task holds, at about 500 bytes each.
 RANGE_TURNS = 500_000
@@ -177,25 +176,6 @@ def _nodes(chats: _Range, part: int, began: list[int], after: int) -> pa.RecordB
     ], names=[field.split()[0] for field in _NODES.split(", ")])
 
 
-def _digests(batches) -> Iterator[pa.RecordBatch]:
-    """The SHA-256 of each prefix's lists, read one piece after the other."""
-    key, state = None, None
-
-    def made() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"owner": [key[0]], "depth": [key[1]], "ends_sha256": [state.hexdigest()]})
-
-    for batch in batches:
-        for owner, depth, ends in zip(*(batch[c].to_pylist() for c in ("owner", "depth", "ends"))):
-            if key != (owner, depth):
-                if key:
-                    yield made()
-                key, state = (owner, depth), hashlib.sha256(ends.encode())
-            else:
-                state.update(b"," + ends.encode())
-    if key:
-        yield made()
-
-
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, tokens: Column | None = None) -> DataFrame:
     """One row for each different beginning of the chats in ``turns`` (conv_id, turn, role, text).
 
@@ -226,8 +206,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, tokens
     numbers = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
     closed = found.where("owner is null").withColumn("ends_sha256", F.sha2(F.coalesce("ends", F.lit("")), 256))
     over = found.where("owner is not null")
-    digests = (over.where("ends is not null").select("owner", "depth", "part", "ends").repartition("owner", "depth")
-               .sortWithinPartitions("owner", "depth", "part").mapInArrow(_digests, "owner long, depth long, ends_sha256 string"))
+    digests = joined_digests(over, ["owner", "depth"], "part", "ends", ",").withColumnRenamed("sha256", "ends_sha256")
     over = over.groupBy("owner", "depth").agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in numbers),
                                               F.min("parent_owner").alias("parent_owner"), F.lit(None).cast("long").alias("parent_conv_id"))
     over = written(over.join(digests, ["owner", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))))

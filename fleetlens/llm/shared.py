@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,35 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_digests(rows: DataFrame, keys: Sequence[str], order: str, text: str, separator: str) -> DataFrame:
+    """Integer ``keys`` and ``sha256``: the digest of each key's texts, joined in ``order``. Null texts are skipped.
+
+    The texts are sorted on disk and read one after the other, however many a key has.
+    """
+    def run(batches):
+        key, state = None, None
+        for batch in batches:
+            done = []
+            for new, group in groupby(zip(*(batch[c].to_pylist() for c in keys), batch[text].to_pylist()), lambda row: row[:-1]):
+                said = separator.join(row[-1] for row in group).encode()
+                if new == key:
+                    state.update(separator.encode() + said)
+                else:
+                    if key is not None:
+                        done.append((*key, state.hexdigest()))
+                    key, state = new, hashlib.sha256(said)
+            yield made(done)
+        if key is not None:
+            yield made([(*key, state.hexdigest())])
+
+    def made(done: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*done)) or [()] * (len(keys) + 1)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * len(keys), pa.string()])], names=[*keys, "sha256"])
+
+    rows = rows.where(f"{text} is not null").select(*keys, order, text).repartition(*keys).sortWithinPartitions(*keys, order)
+    return rows.mapInArrow(run, ", ".join([*(f"{k} long" for k in keys), "sha256 string"]))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node it can reach.
 
