@@ -8,6 +8,8 @@ so does the sum from which the entropy follows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,34 +37,53 @@ def _places(text: Column, pattern: str, group: int) -> Column:
     parts = F.zip_with(parts, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
                        lambda part, found: F.struct(part["before"].alias("before"), part["size"].alias("size"), found.alias("found")))
     empty = F.expr("cast(array() as array<struct<start: int, end: int, found: string>>)")
+    parts = F.filter(parts, lambda part: part["size"].isNotNull())
+    # Lists grow by copying, so places are counted in about sqrt(k) runs of sqrt(k) matches.
+    run = F.ceil(F.sqrt(F.size(parts))).cast("int")
+    runs = _given(F.struct(parts.alias("parts"), run.alias("run")), lambda all_: F.transform(
+        F.sequence(F.lit(0), all_["run"] - 1), lambda k: F.slice(all_["parts"], k * all_["run"] + 1, all_["run"])))
+    long = F.transform(runs, lambda r: F.aggregate(r, F.lit(0), lambda n, part: n + part["before"] + part["size"]))
+    starts = F.aggregate(long, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
 
     def follow(done: Column, part: Column) -> Column:
         start = done["at"] + part["before"]
         end = start + part["size"]
         return F.struct(end.alias("at"), F.concat(done["list"], F.array(F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found")))).alias("list"))
 
-    found = F.aggregate(F.filter(parts, lambda part: part["size"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("list")), follow, lambda done: done["list"])
+    found = F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(starts) - 1), lambda r, start: F.aggregate(
+        r, F.struct(start.alias("at"), empty.alias("list")), follow, lambda done: done["list"])))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
-def peak_entropy(word: Column, width: int = WINDOW) -> Column:
-    """The highest entropy, in bits per character, of any ``width`` characters in a row of an ASCII string."""
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` names it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def peak_entropy(word: Column, width: int = WINDOW, enough: Column | float = 99.0) -> Column:
+    """The highest entropy, in bits per character, of any ``width`` characters in a row of an ASCII string.
+
+    Counting stops at the first window that has ``enough``, whose entropy is returned then.
+    """
     def part(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substring(word, i, F.lit(1)))
-
-    def slide(state: Column, i: Column) -> Column:
-        come, go = code(i), F.when(i > width, code(i - width)).otherwise(-1)
-        counts = F.transform(state["counts"], lambda n, k: n + (k == come).cast("int") - (k == go).cast("int"))
-        n_come, n_go = F.element_at(state["counts"], come + 1), F.when(go >= 0, F.element_at(state["counts"], F.greatest(go, F.lit(0)) + 1)).otherwise(0)
-        total = state["total"] + F.when(come == go, 0.0).otherwise(part(n_come + 1) - part(n_come) + F.when(go >= 0, part(n_go - 1) - part(n_go)).otherwise(0.0))
-        low = F.when(i >= width, F.least(state["low"], total)).otherwise(state["low"])
-        return F.struct(counts.alias("counts"), total.alias("total"), low.alias("low"))
+    def slide(state: Column, step: Column) -> Column:
+        come, go = step["come"], step["go"]
+        n_come, n_go = F.element_at(state["counts"], come), F.element_at(state["counts"], F.coalesce(go, F.lit(1)))
+        gone = F.when(go.isNull(), 0.0).otherwise(part(n_go - 1) - part(n_go))
+        total = state["total"] + F.when(come.eqNullSafe(go), 0.0).otherwise(part(n_come + 1) - part(n_come) + gone)
+        counts = F.transform(state["counts"], lambda n, k: n + F.when(k == come - 1, 1).otherwise(0) - F.when(k == go - 1, 1).otherwise(0))
+        moved = F.struct(F.when(come.eqNullSafe(go), state["counts"]).otherwise(counts).alias("counts"), total.alias("total"), (state["read"] + 1).alias("read"),
+                         F.when(state["read"] + 1 >= width, F.least(state["low"], total)).otherwise(state["low"]).alias("low"), state["stop"].alias("stop"))
+        return F.when(state["low"] <= state["stop"], state).otherwise(moved)
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("low"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, slide, lambda state: F.log2(F.lit(width)) - state["low"] / width)
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) + 1)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), width), codes), F.lit(1), F.size(codes))
+    steps = F.zip_with(codes, leaving, lambda come, go: F.struct(come.alias("come"), go.alias("go")))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("read"), F.lit(1e9).alias("low"),
+                     ((F.log2(F.lit(width)) - enough) * width + 1e-9).alias("stop"))
+    return F.aggregate(steps, start, slide, lambda state: F.log2(F.lit(width)) - state["low"] / width)
 
 
 def _could_be_key(word: Column) -> Column:
@@ -72,7 +93,9 @@ def _could_be_key(word: Column) -> Column:
     level = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         level = F.when(word.rlike(pattern), bits).otherwise(level)
-    return F.when(mixed, peak_entropy(word) >= level).otherwise(False)
+    # A window of few different characters can't reach the level, however long the string is.
+    varied = F.log2(F.size(F.array_distinct(F.split(word, "")))) >= level
+    return F.when(mixed & varied, peak_entropy(word, enough=level) >= level).otherwise(False)
 
 
 def secret_spans(text: Column) -> Column:
