@@ -28,6 +28,8 @@ MASKS = {
     PASSAGE: ("11010111", "11100001011", "1111011", "1101000111", "110110000011"),
     SPAN: ("110111", "1111001", "11001011", "10100111", "1101000011", "111011", "1001010101", "1100001011"),
 }
+#: Seed hits, and compared words, that are looked at together.
+SLICE = 2_000_000
 #: Words of benchmark texts sent to the executors at once.
 BLOCK_WORDS = 500_000
 
@@ -42,6 +44,16 @@ def _masked(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
+def _different(text: np.ndarray, mask: str) -> np.ndarray:
+    """The first place of each seed among those that have the same words around them.
+
+    Wherever such a seed is hit, the same passages line up with the document, so one place is enough.
+    """
+    reach = PASSAGE - 1
+    padded = np.concatenate([np.zeros(reach, np.uint64), text, np.zeros(reach, np.uint64)])
+    return np.unique(words.ngrams(padded, len(mask) + 2 * reach), return_index=True)[1]
+
+
 class Index:
     """Some benchmark texts: their words, and each masked run with the text and place it comes from."""
 
@@ -54,17 +66,17 @@ class Index:
                 by_mask.setdefault(mask, []).append(i)
         self.masks, self.seeds = list(by_mask), []
         for mask, members in by_mask.items():
-            found = [(i, _masked(texts[i], mask)) for i in members]
-            keys = np.concatenate([k for _, k in found] or [np.zeros(0, np.uint64)])
-            text = np.concatenate([np.full(len(k), i) for i, k in found] or [np.zeros(0, np.int64)])
-            place = np.concatenate([np.arange(len(k)) for _, k in found] or [np.zeros(0, np.int64)])
+            places = [_different(texts[i], mask) for i in members]
+            keys = np.concatenate([_masked(texts[i], mask)[at] for i, at in zip(members, places)])
+            text, place = np.repeat(members, [len(at) for at in places]), np.concatenate(places)
             order = np.argsort(keys, kind="stable")
             self.seeds.append((keys[order], text[order], place[order]))
 
-    def hits(self, found: words.Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, benchmark text, first word, words, words that agree) for the passages in some texts."""
-        owners = found.owners()
-        lined_up = [np.zeros((0, 3), np.int64)]
+    def _lined_up(self, found: words.Words, clean: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows (text, benchmark text, shift) for new ways to line them up; ``clean`` says which texts are still looked at."""
+        owners, seen = found.owners(), np.zeros(0, np.int64)
+        longest, n = max(map(len, self.texts), default=0), len(found.hashes)
+        span = longest + n + 1
         for mask, (keys, text, place) in zip(self.masks, self.seeds):
             known = np.zeros(1 << 20, bool)
             known[keys >> np.uint64(44)] = True
@@ -73,28 +85,58 @@ class Index:
             # A run of words over the end of a document belongs to none.
             at = at[owners[at] == owners[at + len(mask) - 1]]
             low, high = np.searchsorted(keys, here[at], "left"), np.searchsorted(keys, here[at], "right")
-            many = high - low
-            seed = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
-            at = np.repeat(at, many)
-            lined_up.append(np.stack([owners[at], text[seed], at - place[seed]], axis=1))
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for owner, text, shift in np.unique(np.concatenate(lined_up), axis=0).tolist():
+            total = np.cumsum(high - low)
+            cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, SLICE), "right")
+            for part in map(slice, cuts, [*cuts[1:], len(at)]):
+                some = clean[owners[at[part]]]
+                first, many = low[part][some], (high - low)[part][some]
+                seed = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+                start = np.repeat(at[part][some], many)
+                new = np.unique((owners[start] * len(self.texts) + text[seed]) * span + start - place[seed] + longest)
+                new = new[~np.isin(new, seen)]
+                seen = np.concatenate([seen, new])
+                if len(new):
+                    pair, shift = np.divmod(new, span)
+                    yield np.stack([*np.divmod(pair, len(self.texts)), shift - longest], axis=1)
+
+    def _compared(self, found: words.Words, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, benchmark text, first word, words, words that agree) for those of ``rows`` that hold a passage."""
+        for text in np.unique(rows[:, 1]):
             passage = self.texts[text]
-            low, high = max(shift, found.first[owner]), min(shift + len(passage), found.first[owner + 1])
-            same = found.hashes[low:high] == passage[low - shift : high - shift]
             need = min(PASSAGE, len(passage))
-            if len(same) < need:
-                continue
-            run = np.convolve(same, np.ones(need, np.int64), "valid")
-            good = np.flatnonzero(run >= need - (REPLACED if need >= SPAN else 0))
-            if len(good):
-                a, b = int(good[0]), int(good[-1]) + need
-                hit = (int(low - found.first[owner]) + a, b - a, int(same[a:b].sum()))
-                key = (owner, text)
-                best[key] = max(best.get(key, hit), hit, key=lambda h: (h[2], -h[0]))
+            least = need - (REPLACED if need >= SPAN else 0)
+            own = rows[rows[:, 1] == text]
+            step = max(1, SLICE // len(passage))
+            for owner, _, shift in (own[k : k + step].T for k in range(0, len(own), step)):
+                low, high = found.first[owner], found.first[owner + 1]
+                at = shift[:, None] + np.arange(len(passage))
+                same = (found.hashes[np.clip(at, 0, len(found.hashes) - 1)] == passage) & (at >= low[:, None]) & (at < high[:, None])
+                agree = np.concatenate([np.zeros((len(shift), 1), np.int32), np.cumsum(same, axis=1, dtype=np.int32)], axis=1)
+                window = at[:, : len(passage) - need + 1]
+                good = (agree[:, need:] - agree[:, :-need] >= least) & (window >= low[:, None]) & (window + need <= high[:, None])
+                for k in np.flatnonzero(good.any(axis=1)):
+                    a = int(good[k].argmax())
+                    b = len(passage) - int(good[k][::-1].argmax())
+                    yield int(owner[k]), int(text), int(shift[k] + a - low[k]), b - a, int(agree[k, b] - agree[k, a])
+
+    def hits(self, found: words.Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, benchmark text, first word, words, words that agree) for the passages in some texts, one for each pair."""
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for rows in self._lined_up(found, np.ones(len(found.first), bool)):
+            for owner, text, *hit in self._compared(found, rows):
+                best[owner, text] = max(best.get((owner, text), hit), hit, key=lambda h: (h[2], -h[0]))
         for (owner, text), hit in sorted(best.items()):
             yield owner, self.ids[text], *hit
 
+    def clean(self, found: words.Words) -> np.ndarray:
+        """For each text, whether it holds no passage. A text is left alone once one is found."""
+        clean = np.ones(len(found.first) - 1, bool)
+        for rows in self._lined_up(found, clean):
+            for k in range(0, len(rows), 2_000):
+                some = rows[k : k + 2_000]
+                clean[[owner for owner, *_ in self._compared(found, some[clean[some[:, 0]]])]] = False
+        return clean
+
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
     ids, texts, size = [], [], 0
@@ -141,10 +183,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "
     def cleaner(index: Index):
         def run(batches):
             for batch in batches:
-                clean = np.ones(len(batch), bool)
-                for first, _, found in words.chunks(words.texts_of(batch.column(at_text))):
-                    clean[[first + owner for owner, *_ in index.hits(found)]] = False
-                yield batch.filter(pa.array(clean))
+                clean = [index.clean(found) for _, _, found in words.chunks(words.texts_of(batch.column(at_text)))]
+                yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *clean])))
         return run
 
     return reduce(lambda df, index: df.mapInArrow(cleaner(index), docs.schema), _indexes(benchmark), docs)
