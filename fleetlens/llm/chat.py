@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 #: image tiles of 28 by 28 pixels, seconds of audio, document pages.
 TOKENS = {"image": 1.0, "audio": 25.0, "document": 800.0}
 PART = "struct<kind: string, text: string, ref: string, size: double>"
-TURN = r'<turn role="([^"]*)">([^<]*(?:<(?:image|audio|document)/>[^<]*)*)</turn>'
+#: Possessive, so that a turn's length and its number of placeholders are not bounded by the stack.
+TURN = r'<turn role="([^"]*+)">([^<]*+(?:<(?:image|audio|document)/>[^<]*+)*+)</turn>'
 
 
 def escaped(text: Column) -> Column:
