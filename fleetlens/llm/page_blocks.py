@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -14,11 +15,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag, and those whose content is never text of the page.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = "script|style|template|svg|math|iframe|object|noembed|noframes|select|textarea|title|head"
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?:svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
-    rf"|<(?:{UNSEEN.removesuffix('|head')})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?:{UNSEEN})\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+UNSEEN = frozenset("script style template svg math iframe object noembed noframes select textarea title".split())
+#: Of these, the ones that can hold others of their kind.
+NESTED = frozenset("template svg math object select".split())
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_VALUE = re.compile(r"=\s*([\"'])|>")
 _NAMES = re.compile(r"\b(class|id|role|aria-label|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -38,6 +39,80 @@ def _described(tag: str, rest: str) -> tuple[str, ...]:
     return (tag, *names, *[".hidden"] * bool(_HIDDEN.search(rest)))
 
 
+class _Scanner:
+    """Texts and tags of a page in order. Whatever is missing in the rest of the page is looked for once only."""
+
+    def __init__(self, page: str):
+        self.page, self.missing = page, set()
+
+    def find(self, what: str, at: int) -> int:
+        """Where ``what``, in lower case, comes next; -1 if it doesn't."""
+        if what in self.missing:
+            return -1
+        found = self.page.find(what, at) if len(what) == 1 else next((m.start() for m in _ended(what).finditer(self.page, at)), -1)
+        if found < 0:
+            self.missing.add(what)
+        return found
+
+    def tag_end(self, at: int) -> int:
+        """The ``>`` that ends a tag: not one in a quoted value."""
+        while found := _VALUE.search(self.page, at):
+            if not found[1]:
+                return found.start()
+            close = self.find(found[1], found.end())
+            at = found.end() if close < 0 else close + 1
+        return -1
+
+    def after(self, tag: str, at: int) -> int:
+        """The end of an unseen element whose content begins at ``at``: its own end tag, else the end of the head or page."""
+        end = self.find(f"</{tag}", at)
+        if end < 0:
+            end = self.find("</head", at)
+        elif tag in NESTED:
+            depth = 1
+            for found in _ended(f"</?{tag}").finditer(self.page, at):
+                depth += -1 if found[0][1] == "/" else not self.page.endswith("/", found.end(), max(found.end(), self.tag_end(found.end())))
+                if not depth:
+                    end = found.start()
+                    break
+        close = self.find(">", end) if end >= 0 else -1
+        return len(self.page) if close < 0 else close + 1
+
+    def tokens(self) -> Iterator[tuple[str | None, str, str, str]]:
+        """(text, "", "", "") or (None, "/" of an end tag, name, attributes); a tag that never ends is text."""
+        page, at = self.page, 0
+        while at < len(page):
+            start = page.find("<", at)
+            if start != at:
+                yield page[at : None if start < 0 else start], "", "", ""
+            if start < 0:
+                return
+            tag = _TAG.match(page, start)
+            if page.startswith("<!--", start):
+                end = page.find("-->", start + 4)
+                at = len(page) if end < 0 else end + 3
+            elif not tag and page[start + 1 : start + 2] not in ("!", "?", "/"):
+                yield "<", "", "", ""
+                at = start + 1
+            else:
+                end = self.tag_end(tag.end()) if tag else self.find(">", start)
+                if end < 0:
+                    yield page[start:], "", "", ""
+                    return
+                at = end + 1
+                if tag:
+                    name, rest = tag[2].lower(), page[tag.end() : end]
+                    if tag[1] or name not in UNSEEN:
+                        yield None, tag[1], name, rest
+                    elif not (name in ("svg", "math") and rest.endswith("/")):
+                        at = self.after(name, at)
+
+
+@lru_cache
+def _ended(tag: str) -> re.Pattern:
+    return re.compile(rf"{tag}(?=[\s/>])", re.I)
+
+
 def blocks(page: str) -> list[Block]:
     """The texts between tags that begin or end a block, with character references decoded
     and white space made single spaces. Tags may be left open or closed twice."""
@@ -55,31 +130,29 @@ def blocks(page: str) -> list[Block]:
             pieces.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        text, tag = token["text"], token["tag"]
+    for text, end, tag, rest in _Scanner(page).tokens():
         if text is not None:
             text = html.unescape(text)
             pieces.append(text)
             if in_link:
                 linked += len(text)
-        elif tag is not None:
-            tag = tag.lower()
+        else:
             if tag in INLINE:
                 if tag == "a":
-                    in_link = not token["end"]
+                    in_link = not end
                 elif tag == "br":
                     pieces.append(" ")
                 continue
             close()
             in_link = False
-            if token["end"]:
+            if end:
                 if any(t == tag for t, _ in stack):
                     while stack.pop()[0] != tag:
                         pass
             elif tag not in EMPTY:
                 if stack and (stack[-1][0] in _CLOSES.get(tag, ()) or stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
                     stack.pop()
-                stack.append((tag, _described(tag, token["rest"])))
+                stack.append((tag, _described(tag, rest)))
     close()
     return found
 
