@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import time
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
 
 from fleetlens.llm import chat, page_text, vector_links
-from fleetlens.llm.page_blocks import blocks
+from fleetlens.llm.page_blocks import blocks, made_up_page
 
 #: Made-up turns: control strings inside texts, nulls, and every kind of part.
 TURNS = [
@@ -35,6 +37,15 @@ def test_chats_are_read_back(spark):
     assert chat.chat_digests(chat.formatted_chats(turns.limit(0))).count() == 0
 
 
+def test_a_turn_can_have_many_attachments(spark):
+    parts = [("image", None, f"{k}.png", 1.0) for k in range(20_000)] + [("text", "done", None, None)]
+    turns = spark.createDataFrame([(1, 0, "user", parts, "clash", 1)], f"conv_id long, turn long, role string, parts array<{chat.PART}>, segments string, attachments int")
+    chats = chat.formatted_chats(turns)
+    assert chats.selectExpr("size(attachments)").first()[0] == chats.first()["attachment_tokens"] == 20_000
+    said = "user\n" + "<image/>" * 20_000 + "done\n"
+    assert chat.chat_digests(chats).first()["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(60, 16))
@@ -91,6 +102,47 @@ def test_text_after_an_empty_drawing_is_kept():
     assert [b.text for b in blocks(page)] == ["one", "two", "three", "four"]
 
 
+def test_unseen_elements_end_at_their_own_tags():
+    page = """<p>one</p><svg><title>Logo</title><text>DRAWN</text></svg><p>two</p><script>x = "</style>"; code()</script>three
+        <object><object>no</object>no</object><SELECT><option>no</SELECT ><p title="a > b">four</p><title>no</head><p>five</p><style>no"""
+    assert [b.text for b in blocks(page)] == ["one", "two", "three", "four", "five"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b=' ", "<a b=\"<' ", "<script>", "<svg>", "</svg ", "<!-- ", "<! ", "<title></head>", "<p>x", "<svg/><object>", "a<"])
+def test_broken_pages_take_time_in_proportion(piece):
+    started = time.monotonic()
+    blocks(piece * 40_000)
+    blocks(piece * 40_000 + ">")
+    assert time.monotonic() - started < 5
+
+
+class Plain(HTMLParser):
+    """The texts between the tags of a well-formed page."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.texts = [""]
+        self.feed(page)
+
+    def handle_data(self, data):
+        self.texts[-1] += data
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in ("a", "span"):
+            self.texts.append("")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, None)
+
+
+def test_blocks_equal_those_of_a_plain_parser():
+    random = np.random.default_rng(8)
+    for _ in range(100):
+        page, truth = made_up_page(random)
+        expected = [" ".join(t.split()) for t in Plain(page).texts if t.strip()]
+        assert [b.text for b in blocks(page)] == expected and len(truth) == len(expected)
+
+
 def test_articles_of_given_pages(spark, data_dir, model):
     pages = [r["html"] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("html").collect()]
     found = [blocks(p) for p in pages]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
-from itertools import combinations
+import time
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -138,6 +139,35 @@ def test_three_replaced_words_are_found_at_every_place(n):
     assert list(index.hits(hashed(texts))) == [(i, 5, 20, n, n - 3) for i in range(len(texts))]
 
 
+def test_repeated_words_take_time_in_proportion(spark):
+    benchmark = spark.createDataFrame([(0, "x " * 400), (1, "a b " * 300 + "end"), (2, "a " * 12)], "item_id long, text string")
+    docs = frame(spark, ["x " * 100_000, "a b " * 60_000, "x " * 12, " ".join(["x " * 5 + "y"] * 5_000), " ".join(prose(1, 50))])
+    started = time.monotonic()
+    found = {(r["id"], r["item_id"]): (r["first_word"], r["n_words"], r["n_equal"]) for r in decontamination.passages(docs, benchmark).collect()}
+    assert found == {(0, 0): (0, 400, 400), (1, 1): (0, 601, 600), (3, 0): found[3, 0]}
+    assert [r["doc_id"] for r in decontamination.without_passages(docs, benchmark).orderBy("doc_id").collect()] == [2, 4]
+    assert time.monotonic() - started < 60
+
+
+def test_passages_equal_all_alignments(spark):
+    """Texts of few different words, so that passages, near misses and repeats are frequent."""
+    source = random.Random(12)
+    items = [[source.choice("abc") for _ in range(n)] for n in (4, 9, 10, 12, 13, 20, 40)]
+    texts = [[source.choice("abc") for _ in range(source.choice([3, 9, 12, 25, 60]))] for _ in range(60)]
+    expected = set()
+    for (i, text), (k, item) in product(enumerate(texts), enumerate(items)):
+        need = min(13, len(item))
+        allowed = 3 if need >= 10 else 0
+        if any(sum(x != y for x, y in zip(text[a : a + need], item[b : b + need])) <= allowed
+               for a in range(len(text) - need + 1) for b in range(len(item) - need + 1)):
+            expected.add((i, k))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = frame(spark, [" ".join(t) for t in texts])
+    assert {(r["id"], r["item_id"]) for r in decontamination.passages(docs, benchmark).collect()} == expected
+    left = {r["doc_id"] for r in decontamination.without_passages(docs, benchmark).collect()}
+    assert left == set(range(len(texts))) - {i for i, _ in expected}
+
+
 #: Made-up credentials in every form that is searched, and strings that only look alike.
 SECRET_TEXTS = ['Password = "abc123def" x', "token:abc secret=token:abcdefgh", "AKIA" + "A1" * 9, "AKIA" + "A1" * 7, "é" + "0af9" * 8, "0af9" * 5,
                 "api_key=a.b/c+d=", "xK9fQ2mZ7pL4vT8wR1nB3c", "3f2b8a10-11aa-22bb-33cc-0123456789ab", "2024-01-01T00:00:00+00:00", "no-secret-in-this-long-name-here"]
@@ -156,6 +186,17 @@ def test_secrets_equal_a_plain_scan(spark):
     assert masked[len(ODD)] == '[SECRET]" x' and [masked[i] for i in range(len(ODD))] == ODD
 
 
+def test_long_strings_and_many_secrets_take_time_in_proportion(spark):
+    source = random.Random(3)
+    key = "".join(source.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(400_000))
+    texts = ["data:image/png;base64," + key, "z1" * 200_000, "abcdefghijklm1" * 30_000, "token=abcdef " * 20_000]
+    started = time.monotonic()
+    got = {r["doc_id"]: r["secrets"] for r in secrets.with_secrets(frame(spark, texts)).collect()}
+    assert [(s["kind"], s["start"], s["end"]) for s in got[0]] == [("entropy", 22, 22 + len(key))]
+    assert not got[1] and len(got[3]) == 20_000 and got[3][-1]["end"] == 13 * 20_000 - 1
+    assert time.monotonic() - started < 60
+
+
 def test_window_entropy(spark):
     row = spark.range(1).select(secrets.peak_entropy(F.lit("aaaaabcd"), 4), secrets.peak_entropy(F.lit("abababab"), 4)).first()
     assert row[0] == pytest.approx(2.0) and row[1] == pytest.approx(1.0)
