@@ -101,13 +101,14 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _frequent(batches):
-    """A task's most frequent words; rarer ones are dropped on the way, so memory is bounded."""
+    """A task's most frequent training words, and the number of all words; rarer ones are dropped on the way, so memory is bounded."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     n = 0
     for batch in batches:
-        for _, _, found in words.chunks(words.texts_of(batch.column(0))):
+        learned = ~batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for first, _, found in words.chunks(words.texts_of(batch.column(0))):
             n += len(found.hashes)
-            more, many = np.unique(_keys(found), return_counts=True)
+            more, many = np.unique(_keys(found)[learned[first + found.owners()]], return_counts=True)
             some = many > 2
             keys, counts = _add_up(np.append(keys, more[some]), np.append(counts, many[some]))
             if len(keys) > 16 * FREQUENT:
@@ -253,7 +254,7 @@ def scored_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", t
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), held_out.alias("held_out")).where("id is not null")
     learned = texts.where("not held_out")
-    counted = settled(texts.select("text").mapInArrow(_frequent, "word long, n long, every boolean"))
+    counted = settled(texts.select("text", "held_out").mapInArrow(_frequent, "word long, n long, every boolean"))
     corpus = counted.where("every").agg(F.sum("n")).first()[0] or 0
     top = counted.where("not every").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary(np.array([r["word"] for r in top], np.int64).view(np.uint64))
