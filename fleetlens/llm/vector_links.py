@@ -16,6 +16,7 @@ The centroids are fitted on a bounded sample; every vector is indexed and is a q
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ def _kmeans(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     random = np.random.default_rng(0)
     centres = rows[random.choice(len(rows), min(k, len(rows)), replace=False)]
     for _ in range(rounds):
-        near = (rows @ centres.T - (centres**2).sum(1) / 2).argmax(1)
+        near = _nearest(rows, centres)
         size = np.bincount(near, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, near, rows)
@@ -49,13 +50,15 @@ def _kmeans(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def _nearest(rows: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    return np.argsort((centres**2).sum(1) - 2 * rows @ centres.T, axis=1, kind="stable")[:, :n]
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row; distances are held for some rows at a time."""
+    square = (centres**2).sum(1) / 2
+    return np.concatenate([(rows[a : a + 1_024] @ centres.T - square).argmax(1) for a in range(0, max(len(rows), 1), 1_024)])
 
 
 def fit_quantiser(sample: np.ndarray, lists: int) -> Quantiser:
     coarse = _kmeans(sample, lists)
-    rest = sample - coarse[_nearest(sample, coarse, 1)[:, 0]]
+    rest = sample - coarse[_nearest(sample, coarse)]
     cuts = np.linspace(0, sample.shape[1], min(SUBSPACES, sample.shape[1]) + 1).astype(int)
     return Quantiser(coarse, [_kmeans(rest[:, a:b], CODES) for a, b in zip(cuts, cuts[1:])], cuts)
 
@@ -96,7 +99,7 @@ def _encode(model: Quantiser, least: float):
             home, counts, lists = _lists(rows, model.coarse, far)
             rest = rows - model.coarse[home]
             parts = list(zip(model.fine, model.cuts, model.cuts[1:]))
-            codes = np.stack([_nearest(rest[:, a:b], fine, 1)[:, 0] for fine, a, b in parts], axis=1).astype(np.uint8)
+            codes = np.stack([_nearest(rest[:, a:b], fine) for fine, a, b in parts], axis=1).astype(np.uint8)
             left = np.sqrt(sum(((rest[:, a:b] - fine[codes[:, s]]) ** 2).sum(1) for s, (fine, a, b) in enumerate(parts)))
             offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -160,20 +163,35 @@ def vector_links(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
                  id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """(id, n_links, component_id) for every vector.
 
-    Vectors of equal label are linked when their cosine is at least ``least``. Without a
-    label, and for vectors that are null, zero, not finite or of another length than the
-    table's most common one, there are no links. Equal vectors are compared once.
+    Vectors of equal label and length are linked when their cosine is at least ``least``. Without a
+    label, and for vectors that are null, zero or not finite, there are no links. Equal vectors
+    are compared once. An id that comes more than once is one vector: its first by label and
+    values. Rows without an id are left out.
     """
     v = F.col("vector")
     every = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"),
                            F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    usual = every.where(v.isNotNull()).groupBy(F.size(v).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    good = every.where(F.col("label").isNotNull() & finite & (F.size(v) == (usual["n"] if usual else 0))).withColumn("key", F.xxhash64("vector"))
+    repeated = settled(every.groupBy("id").count().where("count > 1").select("id"))
+    if not repeated.isEmpty():
+        once = every.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
+        every = settled(every.join(repeated, "id", "left_anti").unionByName(once.select("id", "row.*")))
+    good = every.where(F.col("label").isNotNull() & finite)
+    # Zeros at the end change no cosine. Lengths that differ by less than twice are compared by one quantiser.
+    longest = good.groupBy(F.floor(F.log2(F.size(v))).alias("step")).agg(F.max(F.size(v)).alias("n")).collect()
+    linked = [_linked(good.where(F.floor(F.log2(F.size(v))) == r["step"]).select(
+        "id", F.concat(F.size(v).cast("string"), F.lit(":"), "label").alias("label"), F.concat(v, F.array_repeat(F.lit(0.0), r["n"] - F.size(v))).alias("vector")),
+        least, sample) for r in longest]
+    linked = reduce(DataFrame.unionByName, linked, every.limit(0).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
+    return every.select("id").join(linked, "id", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _linked(good: DataFrame, least: float, sample: int) -> DataFrame:
+    """(id, n_links, component_id) of vectors (id, label, vector) of one length, none of them zero."""
+    good = good.withColumn("key", F.xxhash64("vector"))
     classes = settled(good.groupBy("label", "key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
     drawn = classes.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
-    if not len(drawn):
-        return every.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     lists = min(MOST_LISTS, max(1, -(-classes.count() // PER_LIST)))
     model = fit_quantiser(_unit(drawn), lists)
 
@@ -199,6 +217,4 @@ def vector_links(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_class = (classes.select("label", "key", "id", "copies").join(counted, "id", "left").join(reachable, F.col("id") == F.col("node"), "left")
                 .select("label", "key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    linked = good.select("id", "label", "key").join(by_class, ["label", "key"]).select("id", "n_links", "component_id")
-    return every.select("id").join(linked, "id", "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    return good.select("id", "label", "key").join(by_class, ["label", "key"]).select("id", "n_links", "component_id")

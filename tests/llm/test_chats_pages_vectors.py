@@ -65,6 +65,13 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in [*range(900, 905), 950])
 
 
+def test_vectors_of_other_lengths_and_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0], 0, 9), (2, [1.0, 0.0, 0.0], 0, 9), (3, [2.0, 0.01, 0.0], 0, 9), (4, [0.5], 0, 9), (5, [2.0], 0, 9), (6, [1.0, 0.1], 0, 9),
+            (6, [1.0, 0.1], 0, 8), (7, [1.0, 0.0], 1, 9), (8, [0.0, 1.0], 0, 9), (8, [1.0, 0.05], 0, 9), (None, [1.0, 0.0], 0, 9), (10, [], 0, 9)]
+    got = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, id int")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 4), (5, 1, 4), (6, 1, 1), (7, 0, 7), (8, 0, 8), (10, 0, 10)]
+
+
 def test_no_vector_link_is_lost_among_many_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "PER_LIST", 40)
     random = np.random.default_rng(5)

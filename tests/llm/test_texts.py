@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -247,6 +250,19 @@ def test_language_model_beats_word_counts(spark, data_dir):
     assert odd["n_known"][3] == 2 and odd["n_known"][0] == 1
 
 
+def test_held_out_texts_change_no_score(spark):
+    """Base scores equal plain counts, and other held-out texts leave every score as it was."""
+    texts = [" ".join(prose(s % 7, 40 + s)) for s in range(60)]
+    held_out = F.col("doc_id") >= 50
+    one = language_model.scored_texts(frame(spark, texts), held_out).toPandas().set_index("id").sort_index()
+    other = language_model.scored_texts(frame(spark, texts[:55] + ["zap " * 5_000] * 5), held_out).toPandas().set_index("id").sort_index()
+    assert np.allclose(one["score"][:55], other["score"][:55]) and np.allclose(one["base_score"][:55], other["base_score"][:55])
+    counts = Counter(t for text in texts[:50] for t in [*tokens(text), None])
+    total = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    plain = [sum(math.log10((counts[t] + 0.1) / total) for t in [*tokens(text), None]) for text in texts]
+    assert np.allclose(one["base_score"], plain)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     labels, benchmark = docs.select("doc_id", F.lit(True)), docs.select("doc_id", "text")
