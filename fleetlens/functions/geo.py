@@ -1,7 +1,8 @@
-"""Great-circle distance and spatial cell keys as native Spark Columns."""
+"""Great-circle distance and spatial cell keys, as Spark Columns where not said otherwise."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def haversine_m(lat1: str | Column, lon1: str | Column,
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(clamped)
 
 
+def distances_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """``haversine_m`` for numpy arrays, between every first and every second point."""
+    la1, lo1, la2, lo2 = (np.radians(v) for v in (lat1[:, None], lon1[:, None], lat2, lon2))
+    a = np.sin((la2 - la1) / 2) ** 2 + np.cos(la1) * np.cos(la2) * np.sin((lo2 - lo1) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.sqrt(a), 1.0))
+
+
 def ecef(lat: str | Column, lon: str | Column) -> tuple[Column, Column, Column]:
     """Earth-centred x, y, z in metres on the sphere used by ``haversine_m``."""
     la, lo = F.radians(_col(lat)), F.radians(_col(lon))

@@ -15,9 +15,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators.devices import ids_of_several_devices, reports_by_device, tracks_of_shared_ids
 from fleetlens.plans import analytics, forecast, geofencing, monitoring, rentals, reports, silver
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
 from fleetlens.plans.build import built_table_catalog as _catalog
+from fleetlens.plans.devices import device_rides
+from fleetlens.plans.fares import fares_as_of_departure as _fares_as_of_departure
 from fleetlens.plans.ingest import (
     archive_rows,
     dim_stations_from_documents,
@@ -29,6 +32,7 @@ from fleetlens.plans.ingest import (
 )
 from fleetlens.plans.pipeline import FleetPipeline
 from fleetlens.plans.quality import check_rules, duplicate_keys, null_violations
+from fleetlens.plans.rebalancing import hub_stocks, rebalancing_plan as _rebalancing_plan
 from fleetlens.sources.documents import (
     document_entries,
     feed_files_from_json,
@@ -543,3 +547,25 @@ def land_all_feeds(spark: SparkSession, root: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Fields and JSON types that each feed's entries carried, and when."""
     return _feed_schema_drift(Landing(spark, root).feed_files())
+
+
+# -- devices, fares at departure, van tours -----------------------------------
+
+def device_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Rides of every device, also where several share one vehicle id; writes each report with its device."""
+    reports, warehouse = Landing(spark, root).vehicle_reports(), warehouse_for(spark, root)
+    shared = warehouse.write(ids_of_several_devices(reports), "silver", "ids_of_several_devices")
+    tracks = warehouse.write(tracks_of_shared_ids(reports, shared), "silver", "shared_id_tracks")
+    return device_rides(warehouse.write(reports_by_device(reports, shared, tracks), "silver", "vehicle_reports_by_device"))
+
+
+def fares_as_of_departure(spark: SparkSession, root: str) -> DataFrame:
+    """Every ride under the plan last reported and the tariff in force when it began."""
+    p = FleetPipeline(spark, root)
+    return _fares_as_of_departure(p.fct_vehicle_trips, p.fct_vehicle_snapshots, p.landing.plan_polls())
+
+
+def rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The shortest moves that bring a vehicle to every empty hub."""
+    p = FleetPipeline(spark, root)
+    return _rebalancing_plan(hub_stocks(p.landing.station_status_polls(), p.dim_stations))
