@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.devices import ids_of_several_devices, reports_by_device, tracks_of_shared_ids
-from fleetlens.plans import analytics, forecast, geofencing, monitoring, rentals, reports, silver
+from fleetlens.plans import analytics, demand, forecast, geofencing, monitoring, rentals, reports, silver
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
 from fleetlens.plans.build import built_table_catalog as _catalog
 from fleetlens.plans.devices import device_rides
@@ -42,7 +42,7 @@ from fleetlens.sources.documents import (
 )
 from fleetlens.sources.landed import Landing
 from fleetlens.sources.schemas import FEED_DOCUMENTS
-from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root
+from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_root, settled
 
 log = logging.getLogger(__name__)
 
@@ -569,3 +569,33 @@ def rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
     """The shortest moves that bring a vehicle to every empty hub."""
     p = FleetPipeline(spark, root)
     return _rebalancing_plan(hub_stocks(p.landing.station_status_polls(), p.dim_stations))
+
+
+# -- demand and supply in space and time --------------------------------------
+
+def parking_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Places where many rentals end; writes each of these rentals with its place."""
+    rentals = demand.clustered_rentals(Landing(spark, root).rental_records())
+    return demand.parking_clusters(warehouse_for(spark, root).write(rentals, "gold", "clustered_rentals"))
+
+
+def demand_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and revenue at every level of system, start hub, plan and day."""
+    p = FleetPipeline(spark, root)
+    return demand.demand_cube(p.landing.rental_records(), p.dim_stations)
+
+
+def vehicle_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of vehicles between two rentals."""
+    p = FleetPipeline(spark, root)
+    return demand.vehicle_relocations(p.landing.rental_records(), p.dim_stations)
+
+
+def hub_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Hubs ranked by the rides that reach them, directly and over other hubs."""
+    return demand.hub_importance(settled(FleetPipeline(spark, root).mart_station_od_flows_hourly))
+
+
+def time_weighted_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly supply of each hub, weighted by time instead of by polls."""
+    return demand.time_weighted_availability(FleetPipeline(spark, root).bronze_station_status)
