@@ -12,12 +12,15 @@ The build folder is a stable folder under the session's
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators.devices import ids_of_several_devices, reports_by_device, tracks_of_shared_ids
 from fleetlens.plans import analytics, demand, forecast, geofencing, monitoring, rentals, reports, silver
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
+from fleetlens.plans.build import build_from_full_history as _build_from_full_history
 from fleetlens.plans.build import built_table_catalog as _catalog
 from fleetlens.plans.devices import device_rides
 from fleetlens.plans.fares import fares_as_of_departure as _fares_as_of_departure
@@ -31,7 +34,7 @@ from fleetlens.plans.ingest import (
     landing_summary,
 )
 from fleetlens.plans.pipeline import FleetPipeline
-from fleetlens.plans.quality import check_rules, duplicate_keys, null_violations
+from fleetlens.plans.quality import check_rules, duplicate_keys, null_counts
 from fleetlens.plans.rebalancing import hub_stocks, rebalancing_plan as _rebalancing_plan
 from fleetlens.sources.documents import (
     document_entries,
@@ -46,14 +49,6 @@ from fleetlens.sources.warehouse import TableNotBuiltError, Warehouse, default_r
 
 log = logging.getLogger(__name__)
 
-NOT_NULL_AFTER_WRITE: dict[str, list[str]] = {
-    "bronze_vehicle_status": ["vehicle_id"],
-    "bronze_station_status": ["station_id", "reported_at_local"],
-    "dim_stations": ["station_id"],
-    "fct_vehicle_trips": ["vehicle_id", "departed_at"],
-}
-"""Columns each layered table must fill, checked after its write."""
-
 UNIQUE_AFTER_WRITE = {"dim_stations": ["station_id"]}
 """Keys that must not repeat, checked after the write."""
 
@@ -78,12 +73,11 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
 def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Write a layered table, log its not-null and uniqueness checks, and return it read back."""
     layer, partition_by = LAYERED_TABLES[name]
-    written = warehouse_for(spark, root).write(df, layer, name, partition_by)
-    columns = NOT_NULL_AFTER_WRITE.get(name, [])
-    if columns:
-        for column, failures in null_violations(written, columns).items():
-            if failures:
-                log.warning("%s.%s has %d null values", name, column, failures)
+    warehouse = warehouse_for(spark, root)
+    written = warehouse.write(df, layer, name, partition_by, null_counts(name))
+    for column, failures in warehouse.measured[name].items():
+        if failures and column != "rows":
+            log.warning("%s.%s has %d null values", name, column, failures)
     if keys := UNIQUE_AFTER_WRITE.get(name):
         if failures := duplicate_keys(written, keys).count():
             log.warning("%s has %d repeated values of %s", name, failures, ", ".join(keys))
@@ -131,6 +125,13 @@ def build_all(spark: SparkSession, root: str) -> DataFrame:
     return _build_all(spark, root, warehouse_for(spark, root))
 
 
+def build_from_full_history(spark: SparkSession, root: str) -> DataFrame:
+    """All eleven tables from raw documents and polls together, beside those of ``build_all``; lists broken documents."""
+    landing = Landing(spark, root)
+    _write_quarantine(spark, root, landing.feed_files(), "quarantine_full_history")
+    return _build_from_full_history(landing, Warehouse(spark, f"{default_root(spark, root)}/full_history"))
+
+
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The seven data rules with failing row counts."""
     p = FleetPipeline(spark, root)
@@ -469,6 +470,25 @@ def ride_reconstruction_accuracy(spark: SparkSession, root: str) -> DataFrame:
         warehouse.write(records.join(pairs, "rental_id", "left_anti"), "gold", "rentals_without_ride"))
 
 
+def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dashboard's four data sets from the written marts; their rows, a control total and how current they are.
+
+    Raises ``TableNotBuiltError`` for a mart that ``build_all`` hasn't written.
+    """
+    warehouse, marts = warehouse_for(spark, root), BuiltTables(warehouse_for(spark, root))
+    sets = {"station_board": (station_board, "avg_bikes_available", "hour"), "station_names": (station_names, None, None),
+            "fleet_battery_trend": (fleet_battery_trend, "n", "hour"), "revenue_by_hour_of_day": (revenue_by_hour_of_day, "revenue_pln", None)}
+    rows = []
+    for name, (report, value, time) in sets.items():
+        written = warehouse.write(report(spark, root, built=True), "dashboard", name)
+        total = F.coalesce(F.sum(value).cast("double"), F.lit(0.0)) if value else F.lit(None).cast("double")
+        rows.append(written.agg(F.lit(name).alias("dataset"), F.count("*").alias("rows"), total.alias("total"),
+                                (F.max(time) if time else F.lit(None)).cast("timestamp_ntz").alias("data_until")))
+    ridden = marts.mart_trips_enriched.agg(F.max("departed_at")).first()[0]
+    found = reduce(DataFrame.unionAll, rows)
+    return found.withColumn("data_until", F.when(F.col("dataset") == "revenue_by_hour_of_day", F.lit(ridden).cast("timestamp_ntz")).otherwise(F.col("data_until")))
+
+
 # -- landed JSON documents --------------------------------------------------
 
 def _write_quarantine(spark: SparkSession, root: str, files: DataFrame, name: str) -> DataFrame:

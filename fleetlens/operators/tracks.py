@@ -17,7 +17,8 @@ id can hold a large share of all rows), so the track is cut into time chunks:
 3. that summary is joined back, so each row's island number is the islands
    opened before its chunk plus those opened in the chunk up to the row.
 
-Only the summary (one row per vehicle and chunk) is ordered per vehicle.
+Only the summary (one row per vehicle and chunk) is ordered per vehicle. Where many
+devices share an id, its chunks are cut further by the number of their rows.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ ORDER_COLUMNS = ("measured_at", "lat", "lon", "is_disabled", "is_reserved")
 
 _LAST_CHUNK = 2**62
 
+MOST_ROWS = 200_000
+"""Rows of a vehicle that a chunk may hold before it is cut further."""
+
 
 def order_key(columns=ORDER_COLUMNS) -> Column:
     """A struct that sorts like ``columns`` ascending with nulls last."""
@@ -75,8 +79,26 @@ def vehicle_from_key(key: Column) -> Column:
     return F.when(key == F.lit("N"), F.lit(None).cast("string")).otherwise(F.substring(key, 2, 1 << 30))
 
 
+def _cut_large_chunks(rows: DataFrame, chunk_seconds: int, most_rows: int) -> DataFrame:
+    """``rows`` with ``_chunk`` cut further for vehicles that have more than ``most_rows`` in a chunk.
+
+    Chunks are numbered by the second they begin with, so finer ones fall between the others. There is at most one
+    large chunk for every ``most_rows`` rows, few enough to be sent to every task. Rows without a time are in
+    order of latitude, and are cut by it.
+    """
+    large = (rows.groupBy("_vk", "_chunk").count().where(F.col("count") > most_rows)
+             .select("_vk", "_chunk", F.greatest(F.lit(1), F.floor(F.lit(chunk_seconds * most_rows) / F.col("count"))).alias("_span")))
+    start = F.col("_chunk") * chunk_seconds
+    inside = F.floor((wallclock_seconds("measured_at") - start) / F.col("_span")) * F.col("_span")
+    by_latitude = F.lit(_LAST_CHUNK) + F.coalesce(F.floor((F.col("lat") + 90) * 10_000), F.lit(10_000_000))
+    return (rows.join(F.broadcast(large), ["_vk", "_chunk"], "left")
+            .withColumn("_chunk", F.when(F.col("_chunk") < _LAST_CHUNK, start + F.coalesce(inside, F.lit(0)))
+                        .otherwise(F.when(F.col("_span").isNull(), F.lit(_LAST_CHUNK)).otherwise(by_latitude)).cast("bigint"))
+            .drop("_span"))
+
+
 def number_islands(obs: DataFrame, jitter_m: float = 15.0,
-                   chunk_seconds: int = 3600) -> DataFrame:
+                   chunk_seconds: int = 3600, most_rows: int = MOST_ROWS) -> DataFrame:
     """Add ``island`` (bigint, per vehicle) to distinct observations.
 
     ``obs`` needs vehicle_id, measured_at, lat, lon, is_disabled, is_reserved
@@ -91,6 +113,7 @@ def number_islands(obs: DataFrame, jitter_m: float = 15.0,
             .withColumn("_vk", vehicle_key(F.col("vehicle_id")))
             .withColumn("_chunk", track_chunk("measured_at", chunk_seconds))
             .drop("vehicle_id"))
+    rows = _cut_large_chunks(rows, chunk_seconds, most_rows)
     in_chunk = Window.partitionBy("_vk", "_chunk").orderBy(*_ordering())
     rows = (rows
             .withColumn("_pos", F.row_number().over(in_chunk))

@@ -10,11 +10,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import LOCAL_TZ
 from fleetlens.plans import bronze, gold, silver
-from fleetlens.plans.quality import check_rules
-from fleetlens.sources.landed import Landing
+from fleetlens.plans.quality import check_rules, null_counts
+from fleetlens.sources.landed import FullHistory, Landing
 from fleetlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,15 +36,18 @@ LAYERED_TABLES: dict[str, tuple[str, list[str] | None]] = {
 """The layered tables in build order: layer and partition columns."""
 
 
-def build_tables(spark: SparkSession, root: str, warehouse: Warehouse,
-                 tz: str = LOCAL_TZ) -> dict[str, DataFrame]:
-    """Write all eleven tables in dependency order; return them as read back."""
-    landing = Landing(spark, root)
+def build_tables(spark: SparkSession, root: str, warehouse: Warehouse, tz: str = LOCAL_TZ,
+                 landing: Landing | None = None) -> dict[str, DataFrame]:
+    """Write all eleven tables in dependency order; return them as read back.
+
+    They are built from ``landing``, by default the landed tables under ``root``. Rows, and nulls where there should be none, are counted while a table is written (``warehouse.measured``).
+    """
+    landing = landing or Landing(spark, root)
     built: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
         layer, partition_by = LAYERED_TABLES[name]
-        built[name] = warehouse.write(df, layer, name, partition_by)
+        built[name] = warehouse.write(df, layer, name, partition_by, null_counts(name))
         return built[name]
 
     vehicles = put("bronze_vehicle_status",
@@ -70,14 +74,28 @@ def build_all(spark: SparkSession, root: str, warehouse: Warehouse,
     A failing data rule is logged, not raised.
     """
     built = build_tables(spark, root, warehouse, tz)
-    checks = check_rules(spark, built)
+    checks = check_rules(spark, built, measured=warehouse.measured)
     for row in checks.where("not passed").collect():
         log.warning("data rule failed: %s.%s %s (%d rows)", row.table_name, row.column_name,
                     row.rule, row.failures)
-    counts = [(name, df.count()) for name, df in built.items()]
+    counts = [(name, warehouse.measured[name]["rows"]) for name in built]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def build_from_full_history(landing: Landing, warehouse: Warehouse, tz: str = LOCAL_TZ) -> DataFrame:
+    """Build every table from raw documents and polls together; (table_name, rows, starts_at) per table.
+
+    ``starts_at`` is the earliest local time in the table, null for catalogues.
+    """
+    built = build_tables(landing.spark, landing.root, warehouse, tz, FullHistory(landing))
+    found = []
+    for name, df in built.items():
+        times = [c for c in ("reported_at_local", "measured_at", "departed_at", "hour") if c in df.columns]
+        start = df.agg(F.min(times[0])).first()[0] if times and name not in ("bronze_pricing_plans", "dim_stations") else None
+        found.append((name, warehouse.measured[name]["rows"], start))
+    return landing.spark.createDataFrame(found, "table_name string, rows bigint, starts_at timestamp_ntz")
+
+
 def built_table_catalog(spark: SparkSession, warehouse: Warehouse,
                         schemas: dict[str, list[tuple[str, str]]]) -> DataFrame:
     """One row per column of each built table: name, 1-based position, column, type.

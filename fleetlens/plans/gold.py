@@ -47,12 +47,12 @@ def plans_at_departure(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each ride once per distinct plan the vehicle reported exactly at departure.
 
     The plan column is ``pricing_plan_id``; it is null when the vehicle
-    reported nothing at that instant. One aggregate per (vehicle, instant)
-    collects the distinct plans - a bounded set - so the snapshots are
-    shuffled once, already combined on the map side.
+    reported nothing at that instant. Only the snapshots of a departure are
+    grouped; where the rides are few, Spark sends them to the snapshots,
+    which then aren't shuffled.
     """
-    reported = (snapshots
-                .where(F.col("vehicle_id").isNotNull() & F.col("measured_at").isNotNull())
+    departures = trips.select(F.col("vehicle_id"), F.col("departed_at").alias("measured_at")).distinct()
+    reported = (snapshots.join(departures, ["vehicle_id", "measured_at"], "left_semi")
                 .groupBy(F.col("vehicle_id").alias("_v"), F.col("measured_at").alias("_at"))
                 .agg(F.collect_set(F.struct(F.col("pricing_plan_id").alias("plan")))
                      .alias("_plans")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.clock import LOCAL_TZ
 from fleetlens.plans import bronze, gold, silver
 from fleetlens.sources.landed import Landing
+from fleetlens.sources.warehouse import kept
 
 
 class FleetPipeline:
@@ -64,7 +65,8 @@ class FleetPipeline:
     # gold
     @cached_property
     def priced_ride_plans(self) -> DataFrame:
-        return gold.priced_ride_plans(self.fct_vehicle_trips, self.fct_vehicle_snapshots,
+        # Rides are needed twice, so they are computed first and kept.
+        return gold.priced_ride_plans(kept(self.fct_vehicle_trips), self.fct_vehicle_snapshots,
                                       self.bronze_pricing_plans)
 
     @cached_property

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 QUALITY_RULES: tuple[tuple[str, str, str], ...] = (
@@ -23,6 +23,12 @@ QUALITY_RULES: tuple[tuple[str, str, str], ...] = (
 """The pipeline's data rules: (table, column, rule)."""
 
 
+def null_counts(table: str, rules: Sequence[tuple[str, str, str]] = QUALITY_RULES) -> list[Column]:
+    """``rows`` and, for each column that a rule says is never null, its number of nulls: aggregates for the table's write."""
+    columns = [c for t, c, rule in rules if t == table and rule == "not_null"]
+    return [F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns)]
+
+
 def null_violations(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Number of null values per column, in one pass."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
@@ -39,11 +45,13 @@ def duplicate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_rules(spark: SparkSession, tables: Mapping[str, DataFrame],
-                rules: Sequence[tuple[str, str, str]] = QUALITY_RULES) -> DataFrame:
+                rules: Sequence[tuple[str, str, str]] = QUALITY_RULES,
+                measured: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """One row per rule: table_name, column_name, rule, failures, passed.
 
     For not_null, failures counts null rows; for unique, the distinct
-    non-null values that occur more than once.
+    non-null values that occur more than once. Tables in ``measured`` have had
+    their nulls counted (see :func:`null_counts`) and are not read for it.
     """
     results = []
     by_table: dict[str, list[tuple[str, str]]] = {}
@@ -51,8 +59,8 @@ def check_rules(spark: SparkSession, tables: Mapping[str, DataFrame],
         by_table.setdefault(table, []).append((column, rule))
     for table, checks in by_table.items():
         df = tables[table]
-        nulls = null_violations(df, [c for c, r in checks if r == "not_null"]) \
-            if any(r == "not_null" for _, r in checks) else {}
+        columns = [c for c, r in checks if r == "not_null"]
+        nulls = (measured or {}).get(table) or (null_violations(df, columns) if columns else {})
         for column, rule in checks:
             if rule == "not_null":
                 failures = nulls[column]

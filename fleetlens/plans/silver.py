@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import minute_boundaries
 from fleetlens.functions.geo import haversine_m
-from fleetlens.operators.tracks import collapse_islands, island_path, number_islands, path_length_m
+from fleetlens.operators.tracks import MOST_ROWS, collapse_islands, island_path, number_islands, path_length_m
 
 JITTER_M = 15.0
 """Largest step, in metres, still read as GPS noise of a parked vehicle."""
@@ -97,9 +97,9 @@ def plausible_trips(rides: DataFrame, min_trip_m: float = MIN_TRIP_M,
 def fct_vehicle_trips(snapshots: DataFrame, jitter_m: float = JITTER_M,
                       min_trip_m: float = MIN_TRIP_M,
                       min_speed_kmh: float = MIN_SPEED_KMH,
-                      chunk_seconds: int = 3600) -> DataFrame:
+                      chunk_seconds: int = 3600, most_rows: int = MOST_ROWS) -> DataFrame:
     """Rides reconstructed from vehicle snapshots (see the module docstring)."""
-    islands = number_islands(distinct_observations(snapshots), jitter_m, chunk_seconds)
+    islands = number_islands(distinct_observations(snapshots), jitter_m, chunk_seconds, most_rows)
     rides = collapse_islands(in_service(islands))
     return plausible_trips(with_trip_metrics(rides), min_trip_m, min_speed_kmh) \
         .select(*TRIP_COLUMNS)

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.sources.documents import landed_tables
+
 LANDED_TABLES = (
     "vehicle_reports",
     "station_status_polls",
@@ -91,3 +93,22 @@ def union_polls(*polls: DataFrame) -> DataFrame:
     for more in polls[1:]:
         result = result.unionByName(more, allowMissingColumns=True)
     return result
+
+
+class FullHistory(Landing):
+    """The landed tables with the raw documents of ``feed_files`` added to the polls of their feed.
+
+    A document that is also a poll of the table counts once, as a poll. Fields are matched by name: those
+    that a side lacks are null, those that the polls don't have are left out.
+    """
+
+    def __init__(self, landing: Landing):
+        super().__init__(landing.spark, landing.root)
+        self._documents = landed_tables(landing.feed_files())
+
+    def table(self, name: str) -> DataFrame:
+        polls = super().table(name)
+        if name not in self._documents:
+            return polls
+        added = self._documents[name].join(polls.select("poll_file").distinct(), "poll_file", "left_anti")
+        return union_polls(polls, added).select(polls.columns)

@@ -14,8 +14,10 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -60,6 +62,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and of a size that the join planner knows."""
+    path = f"{shared_dir(df.sparkSession)}/{uuid.uuid4().hex}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_root(spark: SparkSession, input_root: str) -> str:
     """A stable build folder for one input root, under the shared folder."""
     slug = re.sub(r"[^A-Za-z0-9]+", "_", input_root.strip("/"))[-40:]
@@ -74,21 +83,30 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self.measured: dict[str, dict[str, int]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return the written table read back."""
+              partition_by: list[str] | None = None, measures: Sequence[Column] = ()) -> DataFrame:
+        """Replace the table with ``df`` and return the written table read back.
+
+        ``measures`` are aggregates over the rows, taken while they are written and kept in ``measured[name]``.
+        """
         path = self.path(layer, name)
         if partition_by:
             # Rows of a partition meet in few tasks, so that few files are written; large ones are split.
             df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        seen = Observation()
+        if measures:
+            df = df.observe(seen, *measures)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if measures:
+            self.measured[name] = seen.get
         self._schemas[f"{layer}/{name}"] = df.schema
         return self.read(layer, name, schema=df.schema)
 

@@ -32,21 +32,15 @@ def north(lat: float, metres: float) -> float:
 
 
 def scenario_rows():
-    """Five vehicles: one real ride, a parked one, GPS jitter, a slow drift, a disabled move."""
+    """A harbour morning: a scooter leaves the pier, others stand, wobble, creep or are carried away by a van."""
+    pier, quay = (54.352, 18.659), (54.348, 18.655)
     rows = []
-    lat, lon = 50.0614, 19.9366
-    for p in range(1, 11):
-        metres = 100 * min(max(p - 3, 0), 4)
-        rows.append(("rider", poll_time(p), lat, east(lat, lon, metres), False, False))
-    for p in range(1, 11):
-        rows.append(("parked", poll_time(p), 50.05, 19.92, False, False))
-    for p in range(1, 11):
-        rows.append(("jitter", poll_time(p), north(50.05, 3 if p % 2 else -3), 19.92, False, False))
-    for p in range(1, 11):
-        rows.append(("drifter", poll_time(p), 50.04, east(50.04, 19.91, 40 if p >= 2 else 0),
-                     False, False))
-    rows.append(("disabled_bike", poll_time(1), 50.03, 19.90, False, False))
-    rows.append(("disabled_bike", poll_time(2), 50.03, east(50.03, 19.90, 500), True, False))
+    for p in range(9):
+        rows.append(("pier-7", poll_time(p), north(pier[0], 250 * min(max(p - 2, 0), 3)), pier[1], False, False))
+        rows.append(("crane-2", poll_time(p), *quay, False, False))
+        rows.append(("buoy-5", poll_time(p), quay[0], east(*quay, (0, 4, 7)[p % 3]), False, False))
+        rows.append(("barge-9", poll_time(p), north(quay[0], 22 * min(p, 2)), 18.651, False, False))
+        rows.append(("van-1", poll_time(p), 54.36, east(54.36, 18.64, 900 * (p > 4)), 4 <= p <= 5, False))
     return rows
 
 
@@ -58,11 +52,10 @@ def test_scenario_gives_exactly_one_ride(spark):
     trips = trips_of(spark, scenario_rows())
     assert len(trips) == 1
     t = trips[0]
-    assert t.vehicle_id == "rider"
-    assert t.departed_at == poll_time(3) and t.arrived_at == poll_time(7)
-    assert t.duration_min == 4
-    assert t.distance_m == pytest.approx(400 * EARTH_RADIUS_M * math.pi / 180 / M_PER_DEG, abs=0.05)
-    assert 380 < t.distance_m < 420
+    assert t.vehicle_id == "pier-7"
+    assert t.departed_at == poll_time(2) and t.arrived_at == poll_time(5)
+    assert t.duration_min == 3
+    assert t.distance_m == pytest.approx(750 * EARTH_RADIUS_M * math.pi / 180 / M_PER_DEG, abs=0.05)
 
 
 def test_repeated_polls_change_nothing(spark):
@@ -71,20 +64,20 @@ def test_repeated_polls_change_nothing(spark):
 
 
 def test_reserved_mid_ride_does_not_split(spark):
-    rows = [r if not (r[0] == "rider" and r[1] == poll_time(5)) else (*r[:5], True)
+    rows = [r if not (r[0] == "pier-7" and r[1] == poll_time(4)) else (*r[:5], True)
             for r in scenario_rows()]
     trips = trips_of(spark, rows)
-    assert len(trips) == 1 and trips[0].departed_at == poll_time(3)
+    assert len(trips) == 1 and trips[0].departed_at == poll_time(2)
 
 
 @pytest.mark.parametrize("flag", [True, None])
 def test_reserved_or_unknown_at_start_trims_the_ride(spark, flag):
-    rows = [r if not (r[0] == "rider" and r[1] == poll_time(3)) else (*r[:5], flag)
+    rows = [r if not (r[0] == "pier-7" and r[1] == poll_time(2)) else (*r[:5], flag)
             for r in scenario_rows()]
     trips = trips_of(spark, rows)
     assert len(trips) == 1
-    assert trips[0].departed_at == poll_time(4) and trips[0].duration_min == 3
-    assert trips[0].distance_m == pytest.approx(299.66, abs=0.05)
+    assert trips[0].departed_at == poll_time(3) and trips[0].duration_min == 2
+    assert trips[0].distance_m == pytest.approx(500 * EARTH_RADIUS_M * math.pi / 180 / M_PER_DEG, abs=0.05)
 
 
 @pytest.mark.parametrize("step,islands", [(14.9, 10), (15.1, 1)])
@@ -225,3 +218,20 @@ def test_matches_brute_force_for_any_chunking(spark, seed, chunk_seconds):
                   for t in trips_of(spark, rows, chunk_seconds=chunk_seconds)), key=repr)
     assert got == brute_force_trips(rows)
     assert got
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_matches_brute_force_with_large_chunks_cut(spark, seed):
+    rows = random_tracks(seed) + [("a", None, 50.0 + k / 3_000, 19.9, False, False) for k in range(50)]
+    got = sorted(((t.vehicle_id, t.start_lat, t.start_lon, t.end_lat, t.end_lon, t.departed_at, t.arrived_at, t.duration_min, round(t.distance_m, 6))
+                  for t in trips_of(spark, rows, most_rows=5)), key=repr)
+    assert got == brute_force_trips(rows) and got
+
+
+def test_an_id_with_many_rows_in_an_hour_is_spread(spark):
+    rows = spark.range(20_000).selectExpr(
+        "'hot' as vehicle_id", "timestamp_ntz '2026-09-13 10:00:00' + make_dt_interval(0, 0, 0, id % 3600) as measured_at",
+        "50.0 + id / 1e6 as lat", "19.9D as lon", "false as is_disabled", "false as is_reserved")
+    rows = rows.union(rows.selectExpr("vehicle_id", "null", "lat + 1", "lon", "is_disabled", "is_reserved"))
+    chunks = number_islands(rows, most_rows=1_000).groupBy("_chunk").count().agg(F.max("count"), F.count("*")).first()
+    assert chunks[0] <= 2_000 and chunks[1] >= 40
