@@ -8,8 +8,9 @@ into fragments, and each fragment is counted on its own:
    counts, per class, how many of them another class has too. The sums over the
    fragments rule out every class that no other can match; most end here.
 3. The classes left are ordered by how rare their shingles are. Classes that share
-   one of their rarest shingles meet under the most typical of them, in blocks of
-   bounded size. A block counts the overlaps of its pairs fragment by fragment, sums
+   one of their rarest shingles meet under the most typical of them. In a large group, those
+   similar to that one are linked to it at once, and only the others are compared with
+   all members, in blocks of bounded size. A block counts the overlaps of its pairs fragment by fragment, sums
    them per pair, and returns only links that join its members.
 
 Each pair that is similar enough meets in some block, so no link between classes is
@@ -160,6 +161,19 @@ def _overlaps(owner: np.ndarray, shingles: np.ndarray, m: int) -> np.ndarray:
     return total
 
 
+def _beside_head(percent: int):
+    """For each set of a block, whether it is similar to the one set that its group meets at."""
+    def run(table: pa.Table) -> pa.Table:
+        heads = table["head"].to_numpy(zero_copy_only=False)
+        head, table = table.filter(pa.array(heads)), table.filter(pa.array(~heads))
+        known, n = np.sort(head["shingles"].combine_chunks()[0].values.to_numpy()), table["n"].to_numpy()
+        shingles = table["shingles"].combine_chunks().flatten().to_numpy()
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        common = np.bincount(np.repeat(np.arange(len(n)), n), known[at] == shingles, len(n)).astype(np.int64)
+        return pa.table({"meet": table["meet"], "id": table["id"], "similar": 100 * common >= percent * (n + len(known) - common)})
+    return run
+
+
 def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, n = table["id"].to_numpy(), table["n"].to_numpy()
@@ -226,15 +240,20 @@ def _class_links(sets: DataFrame, differ: float, percent: int) -> DataFrame:
     typical = (rarest.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("low"), F.count("*").alias("sets"))
                .where("sets > 1").select("shingle", F.col("low.id").alias("meet")))
     members = settled(rarest.join(typical, "shingle").select("meet", "id", "n").distinct())
-    return _dealt(members).join(sets, "id").groupBy("meet", "i", "j").applyInArrow(_links(percent), "a long, b long")
-
-
-def _dealt(members: DataFrame) -> DataFrame:
-    """(id, meet, i, j): the ``members`` (meet, id, n) of each group in blocks of bounded size, for every two blocks i, j."""
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_ENTRIES, F.count("*") / BLOCK_MEMBERS)).cast("int")
     sizes = members.groupBy("meet").agg(blocks.alias("blocks"), F.count("*").alias("members")).where("members > 1")
-    # Every two blocks of a group meet once; a group of one block meets itself.
-    return (members.join(sizes, "meet")
-            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("id", "meet", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    members = settled(members.join(sizes.drop("members"), "meet").withColumn("i", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+
+    # In a large group, those that are similar to the one they meet at are joined by that. Only the others meet all members.
+    heads = large.select("meet", "i").distinct().select(F.col("meet").alias("id"), "meet", "i", F.lit(True).alias("head"))
+    beside = settled(large.select("id", "meet", "i", F.lit(False).alias("head")).unionByName(heads).join(sets, "id")
+                     .groupBy("meet", "i").applyInArrow(_beside_head(percent), "meet long, id long, similar boolean"))
+    others = beside.where("not similar").join(large.select("meet", "id", "n", "blocks"), ["meet", "id"])
+    asking = others.groupBy("meet").agg(blocks.alias("askers"))
+    others = others.join(asking, "meet").select("id", "meet", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"),
+                                                F.pmod(F.xxhash64("id"), F.col("askers")).cast("int").alias("j"))
+    met = large.join(asking, "meet").select("id", "meet", "i", F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("j"))
+    dealt = small.select("id", "meet", "i", F.lit(0).alias("j")).unionByName(others).unionByName(met)
+    found = dealt.join(sets, "id").groupBy("meet", "i", "j").applyInArrow(_links(percent), "a long, b long")
+    return found.unionByName(beside.where("similar").select(F.col("id").alias("a"), F.col("meet").alias("b")))

@@ -68,8 +68,11 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_blocks_of_many_short_near_copies_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "_links", lambda percent: lambda table: pa.table({"a": [0], "b": [table.num_rows]}))
     sets = spark.range(9_000).select("id", F.lit(10).cast("long").alias("n"), F.array(*[F.lit(k).cast("long") for k in range(9)], F.col("id") + 100).alias("shingles"))
-    joined = [r["b"] for r in shingle_join._class_links(sets, 0.2, 80).collect()]
+    # At 95 percent none is similar to another, so every two blocks meet.
+    joined = [r["b"] for r in shingle_join._class_links(sets, 0.2, 95).collect()]
     assert len(joined) >= 10 and max(joined) < 4_500
+    # At 80 percent all are similar to the first, and no blocks meet.
+    assert {(r["a"], r["b"]) for r in shingle_join._class_links(sets, 0.2, 80).collect()} == {(k, 0) for k in range(9_000)}
 
 
 def test_near_duplicates_are_found_across_blocks(spark, monkeypatch):
