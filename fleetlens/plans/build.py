@@ -40,7 +40,7 @@ def build_tables(spark: SparkSession, root: str, warehouse: Warehouse, tz: str =
                  landing: Landing | None = None) -> dict[str, DataFrame]:
     """Write all eleven tables in dependency order; return them as read back.
 
-    They are built from ``landing``, by default the landed tables under ``root``. Rows, and nulls where there should be none, are counted while a table is written (``warehouse.measured``).
+    They are built from ``landing``, by default the landed tables under ``root``. Rows, and nulls where there should be none, are counted in one pass over each written table (``warehouse.measured``).
     """
     landing = landing or Landing(spark, root)
     built: dict[str, DataFrame] = {}

@@ -24,7 +24,7 @@ QUALITY_RULES: tuple[tuple[str, str, str], ...] = (
 
 
 def null_counts(table: str, rules: Sequence[tuple[str, str, str]] = QUALITY_RULES) -> list[Column]:
-    """``rows`` and, for each column that a rule says is never null, its number of nulls: aggregates for the table's write."""
+    """``rows`` and, for each column that a rule says is never null, its number of nulls: aggregates for one pass over the table."""
     columns = [c for t, c, rule in rules if t == table and rule == "not_null"]
     return [F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns)]
 

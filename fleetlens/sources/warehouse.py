@@ -17,7 +17,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -92,23 +92,21 @@ class Warehouse:
               partition_by: list[str] | None = None, measures: Sequence[Column] = ()) -> DataFrame:
         """Replace the table with ``df`` and return the written table read back.
 
-        ``measures`` are aggregates over the rows, taken while they are written and kept in ``measured[name]``.
+        ``measures`` are aggregates over the written rows, taken in one pass and kept in ``measured[name]``.
         """
         path = self.path(layer, name)
         if partition_by:
             # Rows of a partition meet in few tasks, so that few files are written; large ones are split.
             df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        seen = Observation()
-        if measures:
-            df = df.observe(seen, *measures)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if measures:
-            self.measured[name] = seen.get
         self._schemas[f"{layer}/{name}"] = df.schema
-        return self.read(layer, name, schema=df.schema)
+        written = self.read(layer, name, schema=df.schema)
+        if measures:
+            self.measured[name] = written.agg(*measures).first().asDict()
+        return written
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Open a built table; raise :class:`TableNotBuiltError` if it is missing."""
