@@ -8,6 +8,8 @@ zone: wall-clock values are TIMESTAMP_NTZ and are computed with
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def instant_to_local(ts: str | Column, tz: str = LOCAL_TZ) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _ntz_epoch())
 
 
+def wallclock_literal(value: datetime | None) -> Column:
+    """``value`` as a TIMESTAMP_NTZ; a plain literal would shift by the session's zone."""
+    return F.lit(None if value is None else value.isoformat()).cast("timestamp_ntz")
+
+
 def floor_hour(ntz: str | Column) -> Column:
     """Truncate a TIMESTAMP_NTZ to the hour, staying NTZ.
 

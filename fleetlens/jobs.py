@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import wallclock_literal
 from fleetlens.operators.devices import ids_of_several_devices, reports_by_device, tracks_of_shared_ids
 from fleetlens.plans import analytics, demand, forecast, geofencing, monitoring, rentals, reports, silver
 from fleetlens.plans.build import LAYERED_TABLES, build_all as _build_all
@@ -486,7 +487,7 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
                                 (F.max(time) if time else F.lit(None)).cast("timestamp_ntz").alias("data_until")))
     ridden = marts.mart_trips_enriched.agg(F.max("departed_at")).first()[0]
     found = reduce(DataFrame.unionAll, rows)
-    return found.withColumn("data_until", F.when(F.col("dataset") == "revenue_by_hour_of_day", F.lit(ridden).cast("timestamp_ntz")).otherwise(F.col("data_until")))
+    return found.withColumn("data_until", F.when(F.col("dataset") == "revenue_by_hour_of_day", wallclock_literal(ridden)).otherwise(F.col("data_until")))
 
 
 # -- landed JSON documents --------------------------------------------------
@@ -619,3 +620,9 @@ def hub_importance(spark: SparkSession, root: str) -> DataFrame:
 def time_weighted_availability(spark: SparkSession, root: str) -> DataFrame:
     """Hourly supply of each hub, weighted by time instead of by polls."""
     return demand.time_weighted_availability(FleetPipeline(spark, root).bronze_station_status)
+
+
+def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a hub's demand left its usual daily and weekly course."""
+    departures = settled(demand.hourly_departures(FleetPipeline(spark, root, tz="UTC").snapped_trips))
+    return demand.demand_anomalies(departures, departures.agg(F.max("hour")).first()[0])

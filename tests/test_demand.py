@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from fleetlens.functions.geo import distances_m
 from fleetlens.operators.density import dense_clusters
 from fleetlens.operators.graph import walk_shares
-from fleetlens.plans.demand import LEVELS, demand_cube, time_weighted_availability, vehicle_relocations
+from fleetlens.plans.demand import LEVELS, demand_anomalies, demand_cube, time_weighted_availability, vehicle_relocations
 
 RENTALS = ("rental_id string, system_id string, bike_id string, pricing_plan_id string, started_at timestamp, ended_at timestamp, "
            "start_lat double, start_lon double, end_lat double, end_lon double, fare_pln double")
@@ -110,3 +111,26 @@ def test_time_weights_follow_the_clock(spark):
     got = {r["hour"].astimezone(dt.timezone.utc): tuple(r[2:]) for r in time_weighted_availability(table).collect()}
     assert len(got) == 49 and got[at(30)] == (3600, 3.0, 0.25) and got[at(90)] == (3600, 1.0, 0.0)
     assert time_weighted_availability(table.where("station_id = 'i'")).count() == 0
+
+
+def test_only_planted_hours_leave_the_usual_course(spark):
+    pick, zone = np.random.default_rng(5), ZoneInfo("Europe/Warsaw")
+    start = dt.datetime(2026, 10, 5)
+    hours = [start + dt.timedelta(hours=k) for k in range(24 * 28)]
+    rides = {}
+    for hour in hours:
+        local = hour.replace(tzinfo=dt.timezone.utc).astimezone(zone)
+        rush = local.weekday() < 5 and local.hour in (8, 17)
+        rides["busy", hour] = int(pick.poisson(40 if rush else 6))
+        rides["quiet", hour] = int(pick.random() < 0.1)
+    planted = {("busy", dt.datetime(2026, 10, 14, 1)): 45, ("busy", dt.datetime(2026, 10, 27, 7)): 0, ("quiet", dt.datetime(2026, 10, 20, 12)): 12}
+    rides |= planted
+    # Hours without rides have no row; the new hub has no usual course that it could leave.
+    rows = [(hub, hour, n) for (hub, hour), n in rides.items() if n] + [("new", hours[-1], 50), (None, hours[3], 50)]
+    counts = spark.createDataFrame(rows, "station_id string, hour timestamp_ntz, rides long").where("station_id is not null")
+    got = {(r.station_id, r.hour): r for r in demand_anomalies(counts, hours[-1]).collect()}
+    assert set(planted) == set(got)
+    event, outage = (got[key] for key in list(planted)[:2])
+    assert event.score > 4 and 3 < event.usual_rides < 10 and event.local_hour == dt.datetime(2026, 10, 14, 3)
+    assert outage.rides == 0 and outage.score < -4 and 25 < outage.usual_rides < 55
+    assert demand_anomalies(counts.limit(0), None).count() == 0
