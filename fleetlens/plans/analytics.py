@@ -358,12 +358,11 @@ def vehicle_battery_drain(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
     without both readings count as rides and distance but not as battery use.
     ``battery_used_per_km`` divides the battery used by the kilometres of the
     rides that have both readings; a steadily rising value flags a wearing
-    battery. Readings are one aggregate per (vehicle, instant), shuffled once
-    and joined to both ride ends.
+    battery. Only the readings at a ride's start or end are grouped.
     """
-    readings = (snapshots
-                .where(F.col("vehicle_id").isNotNull() & F.col("measured_at").isNotNull()
-                       & F.col("current_fuel_percent").isNotNull())
+    ends = trips.select("vehicle_id", F.explode(F.array("departed_at", "arrived_at")).alias("measured_at")).distinct()
+    readings = (snapshots.where(F.col("current_fuel_percent").isNotNull())
+                .join(ends, ["vehicle_id", "measured_at"], "left_semi")
                 .groupBy("vehicle_id", "measured_at")
                 .agg(F.avg("current_fuel_percent").alias("_fuel")))
     at_start = readings.select(F.col("vehicle_id").alias("_sv"), F.col("measured_at").alias("_st"),
