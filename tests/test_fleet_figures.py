@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from fleetlens.plans import analytics
+from fleetlens.plans.bronze import vehicle_type_catalog
+from fleetlens.plans.reports import station_history
 
 DAY = dt.datetime(2026, 10, 24)
 RIDES = ("vehicle_id string, departed_at timestamp_ntz, arrived_at timestamp_ntz, start_lat double, start_lon double, end_lat double, end_lon double, "
@@ -105,3 +107,40 @@ def test_late_reports_do_not_move_a_vehicle(spark):
     assert {(r.vehicle_id, r.lat) for r in last.collect()} == {("v", 50.0), ("w", 50.5), ("x", None)}
     hubs = spark.createDataFrame([("h", 50.001, 20.0), ("i", 50.0005, 20.0)], "station_id string, latitude double, longitude double")
     assert {(r.vehicle_id, r.station_id) for r in analytics.low_battery_vehicles_by_hub(last, hubs).collect()} == {("v", "i"), ("x", None)}
+
+
+def test_a_days_turnover_joins_rides_and_polls(spark, rides):
+    polls = spark.createDataFrame([("h", DAY.date(), 0), ("h", DAY.date(), 3), ("h", DAY.date(), None), ("z", DAY.date(), 0), (None, DAY.date(), 1)],
+                                  "station_id string, dt date, num_bikes_available long")
+    got = {(r.station_id, r.dt.day): (r.departures, r.arrivals, r.polls) for r in analytics.station_turnover_daily(rides, polls).collect() if r.station_id}
+    assert got == {("h", 24): (2, 1, 3), ("h", 25): (1, 0, 0), ("i", 24): (1, 1, 0), ("i", 25): (0, 1, 0), ("z", 24): (0, 0, 1)}
+
+
+def test_a_tariff_that_was_away_starts_a_new_interval(spark):
+    def poll(name, hour, *plans):
+        return (name, at(hour), ([(plan, "Ride", "PLN", price, [(0, 1, 0.5)]) for plan, price in plans],))
+    polls = [poll("a", 0, ("p", 1.0), ("q", 2.0)), poll("b", 1, ("p", 1.0)), poll("b", 1, ("p", 1.0)), poll("c", 2, ("p", 3.0), ("q", 2.0))]
+    got = analytics.plan_price_history(spark.createDataFrame(
+        polls, "poll_file string, fetched_at timestamp_ntz, data struct<plans: array<struct<plan_id: string, name: string, currency: string, price: double, "
+               "per_min_pricing: array<struct<start: long, interval: long, rate: double>>>>>"))
+    assert {(r.plan_id, r.unlock_price, r.valid_from, r.valid_to) for r in got.collect()} == {
+        ("p", 1.0, at(0), at(2)), ("p", 3.0, at(2), None), ("q", 2.0, at(0), at(1)), ("q", 2.0, at(2), None)}
+
+
+def test_the_newest_entry_of_a_vehicle_type_counts(spark):
+    def poll(name, *types):
+        return (name, ([(kind, "scooter", "electric", reach, "x") for kind, reach in types],))
+    polls = spark.createDataFrame([poll("2", ("t", 9.0)), poll("1", ("t", 8.0), ("u", 7.0)), poll("2", ("t", 9.0))],
+                                  "poll_file string, data struct<vehicle_types: array<struct<vehicle_type_id: string, form_factor: string, "
+                                  "propulsion_type: string, max_range_meters: double, name: string>>>")
+    assert {(r.vehicle_type_id, r.max_range_meters) for r in vehicle_type_catalog(polls).collect()} == {("t", 9.0), ("u", 7.0)}
+
+
+def test_a_hubs_history_by_name(spark):
+    hubs = spark.createDataFrame([("h2", "Pier"), ("h1", "Quay"), ("h0", None)], "station_id string, station_name string")
+    supply = spark.createDataFrame([(hub, at(hour), 1, 1.0, 0, 2, 0.5, 1.0) for hub, hour in (("h2", 9), ("h2", 8), ("h1", 8))],
+                                   "station_id string, hour timestamp_ntz, polls long, avg_bikes_available double, min_bikes_available long, "
+                                   "max_bikes_available long, empty_share double, renting_share double")
+    assert [r.hour for r in station_history(supply, hubs).collect()] == [at(8), at(9)]
+    assert [r.hour for r in station_history(supply, hubs, "Quay").collect()] == [at(8)]
+    assert station_history(supply, hubs, "Nowhere").count() == 0
