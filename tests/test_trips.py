@@ -235,3 +235,9 @@ def test_an_id_with_many_rows_in_an_hour_is_spread(spark):
     rows = rows.union(rows.selectExpr("vehicle_id", "null", "lat + 1", "lon", "is_disabled", "is_reserved"))
     chunks = number_islands(rows, most_rows=1_000).groupBy("_chunk").count().agg(F.max("count"), F.count("*")).first()
     assert chunks[0] <= 2_000 and chunks[1] >= 40
+
+
+def test_every_observation_is_shuffled_once(spark):
+    plan = fct_vehicle_trips(spark.createDataFrame(scenario_rows(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_vk") == 3  # counts of rows, the rows, and what goes on in another chunk
+    assert plan.count("Exchange ") - plan.count("Exchange hashpartitioning(_vk") <= 1  # the list of large chunks is sent to all tasks
