@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.plans.build import LAYERED_TABLES, build_all, build_tables, built_table_catalog
@@ -97,3 +98,12 @@ def test_rules_count_nulls_and_repeated_keys(spark):
     expected = [("t", "k", "not_null", 2, False), ("t", "k", "unique", 1, False), ("t", "v", "unique", 1, False)]
     assert [tuple(r) for r in check_rules(spark, {"t": table}, rules).collect()] == expected
     assert [tuple(r) for r in check_rules(spark, {"t": table}, rules, {"t": {"rows": 5, "k": 2}}).collect()] == expected
+
+
+def test_partitioned_tables_are_written_without_a_shuffle(spark, tmp_path):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 8_000, 1, 4).selectExpr("id", "id % 2 as day")
+    written = Warehouse(spark, str(tmp_path)).write(rows, "bronze", "rows", ["day"])
+    spans = written.groupBy(F.input_file_name()).agg((F.max("id") - F.min("id")).alias("span"), F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in spans) == 8_000 and max(r["span"] for r in spans) < 2_000  # each file holds rows of one task
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
