@@ -3,10 +3,11 @@
 Each micro-batch (streaming ``foreachBatch``, or an increment of a batch job)
 revises only the *tail* of each vehicle it touches:
 
-1. it stores its distinct observations under ``_bucket=<vehicle bucket>/_batch=<id>``
+1. it stores its observations under ``_bucket=<vehicle bucket>/_batch=<id>``
    - this store is the per-vehicle state kept across batches;
 2. per touched vehicle it finds the *cut*: the latest stored island start
-   that precedes the vehicle's earliest new observation. Islands before the
+   that precedes the vehicle's earliest new observation (one start an hour is
+   stored, as any start will do). Islands before the
    cut cannot change (their rows and predecessors are unchanged), and the cut
    row still opens an island, so only observations from the cut on are
    re-numbered - for a vehicle without such a start, all of them;
@@ -33,17 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.clock import LOCAL_TZ
-from fleetlens.operators.tracks import collapse_islands, number_islands, order_key, vehicle_key
+from fleetlens.operators.tracks import ORDER_COLUMNS, island_starts, moving_islands, order_key, runs_in_chunks, vehicle_key
 from fleetlens.plans.bronze import bronze_vehicle_status
 from fleetlens.plans.silver import (
     JITTER_M,
     MIN_SPEED_KMH,
     MIN_TRIP_M,
     TRIP_COLUMNS,
-    distinct_observations,
     fct_vehicle_snapshots,
-    in_service,
     plausible_trips,
+    serving,
     with_trip_metrics,
 )
 
@@ -118,46 +118,43 @@ class TripMerger:
 
     def __call__(self, reports: DataFrame, batch_id: int) -> None:
         spark = reports.sparkSession
-        obs = distinct_observations(fct_vehicle_snapshots(bronze_vehicle_status(reports, self.tz)))
-        keyed = (obs.withColumn("_vk", vehicle_key(F.col("vehicle_id")))
-                 .withColumn("_bucket", F.pmod(F.xxhash64("_vk"), F.lit(self.buckets)))
-                 .withColumn("_batch", F.lit(batch_id))
-                 .persist())
-        _overwrite(keyed, self._path("observations"), ["_bucket", "_batch"])
+        obs = fct_vehicle_snapshots(bronze_vehicle_status(reports, self.tz)).select("vehicle_id", *ORDER_COLUMNS)
+        key = vehicle_key(F.col("vehicle_id"))
+        bucket = F.pmod(F.xxhash64("_vk"), F.lit(self.buckets)).alias("_bucket")
+        _overwrite(obs.withColumn("_vk", key).select("vehicle_id", *ORDER_COLUMNS, bucket, F.lit(batch_id).alias("_batch")),
+                   self._path("observations"), ["_bucket", "_batch"])
+        earliest = (obs.groupBy(key.alias("_vk"))
+                    .agg(F.min(F.coalesce("measured_at", F.lit(_AFTER_ALL).cast("timestamp_ntz"))).alias("_first_new"))
+                    .select(bucket, "*").persist())
 
         # Only the vehicle buckets this batch touched (a handful of keys) are read.
-        buckets = [r._bucket for r in keyed.select("_bucket").distinct().collect()]
+        buckets = [r._bucket for r in earliest.select("_bucket").distinct().collect()]
         if not buckets:
-            keyed.unpersist()
+            earliest.unpersist()
             return
-        earliest = keyed.groupBy("_bucket", "_vk").agg(F.min(order_key()).alias("_first_new"))
         starts = self._current_starts(spark, batch_id, buckets)
         if starts is None:
-            cuts = earliest.withColumn("_cut", F.lit(None).cast(earliest.schema["_first_new"].dataType))
+            cuts = earliest.withColumn("_cut", F.lit(None).cast(obs.select(order_key()).schema[0].dataType))
         else:
             cuts = (earliest.join(starts, "_vk", "left")
                     .groupBy("_bucket", "_vk")
-                    .agg(F.max(F.when(F.col("_start") < F.col("_first_new"), F.col("_start")))
+                    .agg(F.max(F.when(F.col("_start.measured_at") < F.col("_first_new"), F.col("_start")))
                          .alias("_cut")))
         cuts = cuts.select("_bucket", "_vk", "_cut").persist()
 
         store = self._path("observations")
         stored = (spark.read.option("basePath", store)
                   .parquet(*[f"{store}/_bucket={b}" for b in buckets]))
-        tail = (stored.join(cuts, ["_bucket", "_vk"], "inner")
-                .where(F.col("_cut").isNull() | (order_key() >= F.col("_cut")))
-                .select("vehicle_id", "measured_at", "lat", "lon", "is_disabled", "is_reserved")
-                .distinct())
-        islands = number_islands(tail, self.jitter_m).persist()
-        rides = (plausible_trips(with_trip_metrics(collapse_islands(in_service(islands))),
+        # There is one cut for each vehicle: few enough to be sent to every task, so that the stored rows aren't shuffled.
+        tail = (stored.withColumn("_vk", key).join(F.broadcast(cuts), ["_bucket", "_vk"], "inner")
+                .where(F.col("_cut").isNull() | (order_key() >= F.col("_cut"))))
+        runs = runs_in_chunks(tail, self.jitter_m).persist()
+        rides = (plausible_trips(with_trip_metrics(moving_islands(runs, serving(), self.jitter_m)),
                                  self.min_trip_m, self.min_speed_kmh)
                  .select(*TRIP_COLUMNS)
-                 .withColumn("_vk", vehicle_key(F.col("vehicle_id")))
+                 .withColumn("_vk", key)
                  .withColumn("_batch", F.lit(batch_id)))
-        bucket = F.pmod(F.xxhash64("_vk"), F.lit(self.buckets)).alias("_bucket")
-        island_starts = (islands.groupBy("_vk", "island")
-                         .agg(F.min(order_key()).alias("_start"))
-                         .select("_vk", "_start", bucket, F.lit(batch_id).alias("_batch")))
+        starts = island_starts(runs).select("_vk", "_start", bucket, F.lit(batch_id).alias("_batch"))
         cut_time = (F.when(F.col("_cut").isNull(), F.lit(_BEFORE_ALL).cast("timestamp_ntz"))
                     .when(F.col("_cut.measured_at").isNull(),
                           F.lit(_AFTER_ALL).cast("timestamp_ntz"))
@@ -165,9 +162,9 @@ class TripMerger:
         revision = cuts.select("_bucket", "_vk", "_cut", cut_time.alias("_cut_time"),
                                F.lit(batch_id).alias("_batch"))
         _overwrite(rides, self._path("rides"), ["_batch"])
-        _overwrite(island_starts, self._path("starts"), ["_bucket", "_batch"])
+        _overwrite(starts, self._path("starts"), ["_bucket", "_batch"])
         _overwrite(revision, self._path("revisions"), ["_bucket", "_batch"])
-        for frame in (islands, cuts, keyed):
+        for frame in (runs, cuts, earliest):
             frame.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -133,3 +133,12 @@ def test_a_new_poll_revises_only_the_tail_of_a_track(spark, tmp_path):
         spark.createDataFrame(rows + [extra], REPORTS))))
     assert_same_rows(merger.read(spark).collect(), full.collect())
     assert full.count() == 2
+
+
+def test_one_island_start_an_hour_is_stored(spark, tmp_path):
+    """A parked vehicle opens an island with every report; the merge needs to find only one of them again."""
+    reports = spark.range(240).selectExpr(
+        "'parked' as bike_id", "'t' as vehicle_type_id", "'p' as pricing_plan_id", "50.0D as lat", "19.9D as lon", "1.0D as current_range_meters",
+        "0.5D as current_fuel_percent", "false as is_disabled", "false as is_reserved", "1789300800 + id * 60 as last_reported")
+    TripMerger(str(tmp_path))(reports, 0)
+    assert 3 <= spark.read.parquet(f"{tmp_path}/starts").count() <= 5
