@@ -81,7 +81,9 @@ def missing_polls(vehicle_reports: DataFrame, station_status_polls: DataFrame,
 def shared_vehicle_ids(vehicle_reports: DataFrame) -> DataFrame:
     """Ids reported with two or more different entries inside one poll document."""
     entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS])
+    # An id's entries of a poll meet first, so that counting distinct ones shuffles them once instead of twice.
     per_poll = (vehicle_reports.where(F.col("bike_id").isNotNull())
+                .repartition("poll_file", "bike_id")
                 .groupBy("poll_file", "bike_id")
                 .agg(F.count_distinct(entry).alias("entries"))
                 .where(F.col("entries") >= 2))

@@ -77,3 +77,10 @@ def test_copied_and_fast_rides(spark):
                                   "vehicle_id string, departed_at timestamp_ntz, speed_kmh double")
     assert [tuple(r) for r in monitoring.trip_key_duplicates(rides).collect()] == [("v", at_ten, 2)]
     assert [r.speed_kmh for r in monitoring.implausible_fast_trips(rides).collect()] == [30.1]
+
+
+def test_entries_of_a_poll_are_shuffled_once(spark):
+    reports = spark.createDataFrame([], "poll_file string, " + ", ".join(f"{c} string" for c in monitoring.ENTRY_COLUMNS))
+    reports = reports.union(spark.range(10).selectExpr("string(id)", *["string(id)"] * len(monitoring.ENTRY_COLUMNS)))
+    plan = monitoring.shared_vehicle_ids(reports)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(poll_file") == 1
