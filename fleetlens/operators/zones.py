@@ -41,6 +41,17 @@ def current_zones(geofencing_polls: DataFrame) -> DataFrame:
     return newest.select("system_id", F.transform("features", zone).alias("zones"))
 
 
+def boxes_closed_to_riding(zones: Column) -> Column:
+    """The bounding boxes of the zones that have a rule against riding through them."""
+    closed = F.filter(zones, lambda z: F.exists(z["rules"], lambda r: ~r["ride_through_allowed"]))
+    return F.transform(closed, lambda z: F.struct(*[z[side].alias(side) for side in ("west", "east", "south", "north")]))
+
+
+def in_box(zone: Column, lat: Column, lon: Column) -> Column:
+    """Whether a point lies in the bounding box of a zone."""
+    return (lon >= zone["west"]) & (lon <= zone["east"]) & (lat >= zone["south"]) & (lat <= zone["north"])
+
+
 def _on_edge(edges: Column, x: Column, y: Column) -> Column:
     return F.exists(edges, lambda e: (
         (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
@@ -69,9 +80,7 @@ def deciding_rule(zones: Column, lat: Column, lon: Column, vehicle_type_id: Colu
 
     The struct holds the zone's ``name`` and the ``rule``. A rule without types applies to all.
     """
-    here = F.filter(zones, lambda z: (
-        (lon >= z["west"]) & (lon <= z["east"]) & (lat >= z["south"]) & (lat <= z["north"])
-        & F.exists(z["polygons"], lambda p: _holds(p, lon, lat))))
+    here = F.filter(zones, lambda z: in_box(z, lat, lon) & F.exists(z["polygons"], lambda p: _holds(p, lon, lat)))
 
     def applicable(z: Column) -> Column:
         rules = F.filter(z["rules"], lambda r: r["vehicle_type_id"].isNull() | F.coalesce(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import LOCAL_TZ, epoch_to_local, wallclock_seconds
 from fleetlens.operators.spatial import SNAP_RADIUS_M, hub_cells, snap_points
-from fleetlens.operators.zones import current_zones, deciding_rule
+from fleetlens.operators.zones import boxes_closed_to_riding, current_zones, deciding_rule, in_box
 from fleetlens.plans.silver import in_service
 
 HOUR_S = 3600
@@ -21,14 +21,23 @@ def _with_rule(reports: DataFrame, geofencing_polls: DataFrame) -> DataFrame:
             .withColumn("rule", rule).drop("zones").where(F.col("rule").isNotNull()))
 
 
+def _near_closed_zones(reports: DataFrame, geofencing_polls: DataFrame) -> DataFrame:
+    """``reports`` in the bounding box of a zone that has a rule against riding through it."""
+    boxes = current_zones(geofencing_polls).select("system_id", boxes_closed_to_riding(F.col("zones")).alias("_boxes"))
+    # There is one row for each city system: few enough to be sent to every task.
+    return (reports.join(F.broadcast(boxes.where(F.size("_boxes") > 0)), "system_id")
+            .where(F.exists("_boxes", lambda box: in_box(box, F.col("lat"), F.col("lon")))).drop("_boxes"))
+
+
 def no_ride_zone_crossings(trips: DataFrame, vehicle_reports: DataFrame,
                            geofencing_polls: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Rides with a report in a zone closed to riding: how many reports, and the first.
 
     Zones are looked up first, so only the few reports inside closed zones meet the
-    rides, by vehicle and hour.
+    rides, by vehicle and hour. Reports far from every closed zone are left out before
+    repeated ones are dropped and outlines are tested.
     """
-    reports = (in_service(vehicle_reports)
+    reports = (in_service(_near_closed_zones(vehicle_reports, geofencing_polls))
                .where(F.col("bike_id").isNotNull() & F.col("last_reported").isNotNull())
                .select(F.col("bike_id").alias("vehicle_id"), "system_id", "last_reported", "lat", "lon", "vehicle_type_id")
                .distinct())

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens.operators.zones import boxes_closed_to_riding, current_zones
 from fleetlens.plans.analytics import unmet_demand_by_hub, vehicle_state_history
 from fleetlens.plans.geofencing import misparked_vehicles, no_ride_zone_crossings
 from fleetlens.plans.ingest import feed_schema_drift, landing_summary
@@ -75,6 +77,11 @@ def test_rides_through_closed_zones(spark, zones):
     assert (got.vehicle_id, got.reports_inside, got.first_inside_at) == ("v", 2, local + dt.timedelta(minutes=1))
 
 
+def test_only_boxes_of_zones_closed_to_riding_are_searched(spark, zones):
+    boxes = current_zones(zones).select(F.inline(boxes_closed_to_riding(F.col("zones")))).collect()
+    assert list(map(tuple, boxes)) == [(2.0, 6.0, 2.0, 6.0)]
+
+
 def test_states_join_without_gaps(spark):
     rows = [report("v", 0), report("v", 60), report("v", 60), report("v", 7200, disabled=True, reserved=True),
             report("v", 90000, reserved=True), report("v", 3600), report("v", 90060), report("w", 0, disabled=None), report(None, 0)]
