@@ -74,3 +74,9 @@ def test_reports_over_built_tables_scan_only_the_mart(spark, data_dir):
         text = plan_text(report(spark, root, built=True))
         assert "mart_trips_enriched" in text and "vehicle_reports" not in text
         assert report(spark, root, built=True).count() == report(spark, root).count()
+
+
+def test_battery_drain_rebuilds_rides_once(spark, data_dir):
+    text = plan_text(jobs.vehicle_battery_drain(spark, os.path.join(data_dir, "sf0.001")))
+    assert "vehicle_reports" in text
+    assert "Window" not in text
