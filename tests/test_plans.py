@@ -63,7 +63,10 @@ def test_ride_reconstruction_shares_its_track_shuffle(spark, data_dir):
     rides.collect()
     text = plan_text(rides)
     assert "isFinalPlan=true" in text
-    assert "ReusedExchange" in text
+    # Reports are read and shuffled once; only the ends of hours are shuffled again.
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert final.count("ShuffleQueryStage") == 2
     assert text.count("Exchange hashpartitioning") <= 5
 
 
