@@ -85,7 +85,8 @@ class TripMerger:
         try:
             return spark.read.parquet(self._path(name))
         except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
+            # A folder to which no batch has written a row has no schema.
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 

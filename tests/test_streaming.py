@@ -119,6 +119,13 @@ def test_a_batch_reads_only_its_own_buckets(spark, tmp_path):
     assert len(scans) >= 2 and all(re.search(r"_bucket#\d+ = 3", scan) for scan in scans), plan
 
 
+def test_a_batch_may_follow_one_without_island_starts(spark, tmp_path):
+    merger = TripMerger(str(tmp_path / "single"))
+    for batch in range(2):
+        merger(spark.createDataFrame([report("a", T0 + 60 * batch, 50.0 + M * 100 * batch)], REPORTS), batch)
+    assert merger.read(spark).count() == 1
+
+
 def test_a_new_poll_revises_only_the_tail_of_a_track(spark, tmp_path):
     # Two rides separated by a stop, then one more poll arrives at the end.
     offsets = [0, 100, 200, 300, 300, 300, 400, 500, 600]
