@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -70,6 +71,14 @@ def test_ride_reconstruction_shares_its_track_shuffle(spark, data_dir):
     assert text.count("Exchange hashpartitioning") <= 5
 
 
+def test_ride_reconstruction_leaves_out_parked_vehicles_after_one_pass(spark, data_dir):
+    from fleetlens.plans.pipeline import FleetPipeline
+    rides = FleetPipeline(spark, os.path.join(data_dir, "sf0.001")).fct_vehicle_trips
+    steps = re.findall(r"^[ :+*()\d-]*(Window|Filter|Scan|FileScan)\b", rides._jdf.queryExecution().sparkPlan().toString(), re.M)
+    first = len(steps) - 1 - steps[::-1].index("Window")
+    assert steps[first - 1] == "Filter"
+
+
 def test_reports_over_built_tables_scan_only_the_mart(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     jobs.mart_trips_enriched(spark, root)
