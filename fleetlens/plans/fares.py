@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import LOCAL_TZ, instant_to_local
+from fleetlens.functions.clock import LOCAL_TZ, floor_hour, instant_to_local
 from fleetlens.operators.pricing import tier_charge
 from fleetlens.operators.sequences import day_chunk, running_max_before
 from fleetlens.plans.gold import plan_price_lists
+from fleetlens.sources.warehouse import kept
 
 
 def tariff_versions(plan_polls: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -25,15 +26,29 @@ def tariff_versions(plan_polls: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
             .groupBy("plan_id").agg(F.sort_array(F.collect_list(version)).alias("versions")))
 
 
+def telling_reports(snapshots: DataFrame) -> DataFrame:
+    """Reports (vehicle_id, at, plan) that are enough to know each vehicle's last reported plan at any time.
+
+    In an hour in which a vehicle names a single plan, its first report tells as much as all of them. Of the few other
+    hours every report counts, and of those at the same time the least plan.
+    """
+    named = (snapshots.where("vehicle_id is not null and measured_at is not null and pricing_plan_id is not null")
+             .select("vehicle_id", floor_hour("measured_at").alias("hour"), F.col("measured_at").alias("at"), F.col("pricing_plan_id").alias("plan")))
+    hours = kept(named.groupBy("vehicle_id", "hour", "plan").agg(F.min("at").alias("at"))
+                 .groupBy("vehicle_id", "hour").agg(F.count("*").alias("plans"), F.min("at").alias("at"), F.min("plan").alias("plan")))
+    # Kept on their own, so that the join planner knows how few they are and needn't shuffle the reports.
+    mixed = kept(hours.where("plans > 1").select("vehicle_id", "hour"))
+    every = named.join(mixed, ["vehicle_id", "hour"], "left_semi").groupBy("vehicle_id", "at").agg(F.min("plan").alias("plan"))
+    return hours.where("plans = 1").select("vehicle_id", "at", "plan").unionByName(every)
+
+
 def last_reported_plans(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``trips`` with ``pricing_plan_id``: the last plan that the vehicle reported up to its departure.
 
     Reports and departures are one sequence for each vehicle, cut into days; a day takes over the last
     report of the days before, so no vehicle's history is one task.
     """
-    reports = (snapshots.where("vehicle_id is not null and measured_at is not null and pricing_plan_id is not null")
-               .groupBy("vehicle_id", F.col("measured_at").alias("at")).agg(F.min("pricing_plan_id").alias("plan")))
-    reports = reports.select("vehicle_id", "at", F.lit(0).alias("departs"), F.struct("at", "plan").alias("report"))
+    reports = telling_reports(snapshots).select("vehicle_id", "at", F.lit(0).alias("departs"), F.struct("at", "plan").alias("report"))
     known = trips.where("vehicle_id is not null")
     rows = reports.unionByName(known.select("*", F.col("departed_at").alias("at"), F.lit(1).alias("departs")), allowMissingColumns=True)
     found = running_max_before(rows, "vehicle_id", day_chunk("at"), [F.col("at"), F.col("departs")], F.col("report"), "last").where("departs = 1")

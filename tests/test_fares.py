@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from fleetlens.plans.fares import fares_as_of_departure
+from fleetlens.plans.fares import fares_as_of_departure, telling_reports
 
 DAY = dt.datetime(2026, 10, 20)
 PLANS = "array<struct<plan_id: string, price: double, per_min_pricing: array<struct<start: long, interval: long, rate: double>>>>"
@@ -56,3 +56,14 @@ def test_fares_equal_a_plain_search(spark):
             assert row["fare_pln"] == pytest.approx(plain_fare(price, tiers, minutes))
         else:
             assert row["tariff_fetched_at"] is None and row["fare_pln"] == 0.0
+
+
+def test_an_hour_with_a_single_plan_needs_one_report(spark):
+    def at(minute):
+        return DAY + dt.timedelta(minutes=minute)
+
+    steady = [("v", at(m), "a") for m in range(5, 120)]
+    switching = [("w", at(m), "a" if m < 30 else "b") for m in range(10, 50, 10)] + [("w", at(30), "a"), ("w", at(70), None), (None, at(1), "a")]
+    reports = spark.createDataFrame(steady + switching, "vehicle_id string, measured_at timestamp_ntz, pricing_plan_id string")
+    assert sorted(map(tuple, telling_reports(reports).collect())) == [
+        ("v", at(5), "a"), ("v", at(60), "a"), ("w", at(10), "a"), ("w", at(20), "a"), ("w", at(30), "a"), ("w", at(40), "b")]
