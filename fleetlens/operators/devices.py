@@ -11,6 +11,9 @@ them, are one device and skip all of this.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,9 +36,13 @@ def is_complete() -> Column:
 
 def ids_of_several_devices(reports: DataFrame) -> DataFrame:
     """(system_id, bike_id) of ids with different entries in one poll."""
-    entry = F.struct("last_reported", "lat", "lon")
-    polls = reports.where(F.col("bike_id").isNotNull() & is_complete()).groupBy(*ID, "fetched_at").agg(F.min(entry).alias("low"), F.max(entry).alias("high"))
-    return polls.where("low <> high").select(*ID).distinct()
+    entry = ("last_reported", "lat", "lon")
+    complete = reports.where(F.col("bike_id").isNotNull() & is_complete()).select(*ID, "fetched_at", *entry)
+    # Nearly every id has one entry in a poll, so counting before the shuffle would only widen rows. Single numbers, unlike
+    # structs of them, are compared without sorting the reports.
+    polls = complete.repartition(*ID, "fetched_at").groupBy(*ID, "fetched_at").agg(
+        *[F.min(c).alias(f"low_{c}") for c in entry], *[F.max(c).alias(f"high_{c}") for c in entry])
+    return polls.where(reduce(or_, [F.col(f"low_{c}") != F.col(f"high_{c}") for c in entry])).select(*ID).distinct()
 
 
 def followed(before: np.ndarray, now: np.ndarray) -> np.ndarray:

@@ -73,6 +73,15 @@ def test_crossing_devices_of_one_id_come_apart(spark, chunk_seconds):
     assert len({(r["system_id"], r["device"]) for r in found}) == 3
 
 
+def test_shared_ids_are_found_without_sorting_reports(spark):
+    rows = [("s", at(0), i, T0, 50.0, 20.0, False, False) for i in ("time", "lat", "lon", "copy", "gap")]
+    rows += [("s", at(0), "time", T0 + 1, 50.0, 20.0, False, False), ("s", at(0), "lat", T0, 50.1, 20.0, False, False), ("s", at(0), "lon", T0, 50.0, 20.1, False, False),
+             ("s", at(0), "copy", T0, 50.0, 20.0, True, False), ("s", at(0), "gap", T0, None, 20.0, False, False), ("s", at(60), "copy", T0, 50.1, 20.0, False, False)]
+    shared = ids_of_several_devices(spark.createDataFrame(rows, REPORTS))
+    assert sorted(r["bike_id"] for r in shared.collect()) == ["lat", "lon", "time"]
+    assert "Sort" not in shared._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_ids_of_one_device_keep_their_rides(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     found = jobs.device_tracks(spark, root)
